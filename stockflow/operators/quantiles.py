@@ -1,0 +1,66 @@
+"""Exact and approximate medians per group.
+
+Spark's ``median`` aggregate keeps a whole group's values in one task.
+:func:`group_medians` stays exact without that limit: one range-partitioned
+sort over (group, value) splits a large group across tasks, per-partition
+counts give every row its rank inside its group, and only the one or two
+middle rows of each group are picked out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockflow.session import materialize
+
+_PARTITION_SHIFT = 33
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group, NULLs ignored.
+
+    An even count gives the mean of the two middle values.  Groups without a
+    non-NULL value are absent from the result.
+    """
+    keys = list(keys)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    order = [*keys, "_v"]
+    tagged = materialize(
+        values.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        f"median-{name}",
+    )
+    part = F.shiftright("_seq", _PARTITION_SHIFT)
+    blocks = tagged.groupBy(part.alias("_part"), *keys).agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    by_group = Window.partitionBy(*keys)
+    before = F.sum("_rows").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumns(
+        {"_before": F.coalesce(before, F.lit(0)), "_n": F.sum("_rows").over(by_group)}
+    )
+    middle = F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
+    targets = (
+        blocks.withColumn("_rank", F.explode(F.array_distinct(middle.cast("array<bigint>"))))
+        .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_rows")))
+        .select((F.col("_first") + F.col("_rank") - F.col("_before")).alias("_seq"))
+    )
+    picked = tagged.join(targets, "_seq", "left_semi")
+    return picked.groupBy(*keys).agg(F.avg("_v").alias(name))
+
+
+def approx_group_medians(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "median", accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate median per group: an input value within ``1 / accuracy`` of the median's rank.
+
+    ``percentile_approx`` merges fixed-size sketches, so a group of any size
+    is aggregated partially on every task before the shuffle.
+    """
+    return df.groupBy(*keys).agg(
+        F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias(name)
+    )
