@@ -57,11 +57,11 @@ class Publication:
         pointers = read_history(self.spark, self.pointer_path)
         if pointers is None:
             return None
-        return pointers.select(F.max_by("version", "seq")).scalar()
+        return pointers.select(F.max_by("version", "seq")).first()[0]
 
     def publish(self, version: str) -> None:
         pointers = read_history(self.spark, self.pointer_path)
-        last = pointers.select(F.max("seq")).scalar() if pointers is not None else None
+        last = pointers.select(F.max("seq")).first()[0] if pointers is not None else None
         row = [((last or 0) + 1, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.pointer_path

@@ -51,6 +51,7 @@ class Warehouse:
         work_dir: str | None = None,
         built_at: dt.datetime | None = None,
         outlier_threshold: float = C.OUTLIER_THRESHOLD,
+        staged_activity: DataFrame | None = None,
     ):
         self.spark = spark
         self.landed_dir = landed_dir
@@ -58,6 +59,9 @@ class Warehouse:
         self.built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.outlier_threshold = outlier_threshold
         self._written: dict[str, DataFrame] = {}
+        if staged_activity is not None:
+            # Staged elsewhere (for example incrementally); the models build on it as given.
+            self.__dict__["staged_activity"] = staged_activity
 
     # -- storage -------------------------------------------------------------------------
     def path(self, name: str) -> str:
