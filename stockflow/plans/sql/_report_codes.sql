@@ -1,0 +1,5 @@
+-- uses: peak_pressure_mart
+SELECT DISTINCT source_location_code AS code
+FROM peak_pressure_mart
+WHERE location_name IN (SELECT DISTINCT location_name FROM peak_pressure_mart
+                        WHERE location_name IS NOT NULL ORDER BY location_name LIMIT 3)

@@ -1,0 +1,6 @@
+-- uses: activity_fact_build, dim_location_build
+SELECT l.source_location_code AS focus
+FROM activity_fact_build AS f JOIN dim_location_build AS l ON l.location_key = f.location_key
+GROUP BY l.source_location_code
+ORDER BY count(*) DESC, l.source_location_code
+LIMIT 1

@@ -1,0 +1,8 @@
+-- uses: activity_fact_build, dim_date_build, dim_location_build, dim_indicator_build
+SELECT f.date_key, f.location_key, f.indicator_key, f.event_date, f.reported_value, f.reported_per_100k,
+       f.rate_variance_pct, d.year_month, l.source_location_code, l.location_name, l.region,
+       i.indicator_code, i.indicator_name, i.measure_semantics
+FROM activity_fact_build AS f
+JOIN dim_date_build AS d ON d.date_key = f.date_key
+JOIN dim_location_build AS l ON l.location_key = f.location_key
+JOIN dim_indicator_build AS i ON i.indicator_key = f.indicator_key

@@ -1,0 +1,3 @@
+-- uses: dim_location_build
+SELECT DISTINCT location_type AS value FROM dim_location_build
+WHERE location_type IS NOT NULL AND location_type NOT IN ('Country', 'Sub-national', 'Unknown')

@@ -1,0 +1,6 @@
+-- uses: dim_date_build
+SELECT * FROM (
+    SELECT count(*) AS rows_present,
+           CAST(date_diff('day', min(full_date), max(full_date)) + 1 AS BIGINT) AS days_in_span
+    FROM dim_date_build WHERE date_key <> -1
+) WHERE rows_present <> coalesce(days_in_span, 0)

@@ -1,0 +1,3 @@
+-- uses: activity_fact_build
+SELECT * FROM (SELECT max(event_date) AS latest_event_date FROM activity_fact_build)
+WHERE latest_event_date < DATE '2024-08-12'

@@ -1,0 +1,3 @@
+-- uses: rate_reconciliation_mart
+SELECT DISTINCT location_name, median_variance_pct FROM rate_reconciliation_mart
+WHERE denominator_agreement = 'Definitional mismatch'

@@ -1,0 +1,3 @@
+-- uses: activity_fact_build
+SELECT * FROM (SELECT count(*) AS row_count FROM activity_fact_build)
+WHERE row_count < 100000 OR row_count > 5000000

@@ -1,0 +1,5 @@
+-- uses: activity_fact_build
+SELECT round(p, 2) AS pct_within_tolerance FROM (
+    SELECT count(*) AS n, 100.0 * count(*) FILTER (WHERE abs(rate_variance_pct) <= 5) / nullif(count(*), 0) AS p
+    FROM activity_fact_build WHERE rate_variance_pct IS NOT NULL
+) WHERE n > 0 AND p < 95

@@ -1,0 +1,7 @@
+-- uses: peak_pressure_mart, _report_codes
+SELECT CAST(row_number() OVER (ORDER BY peak_per_100k DESC NULLS LAST, source_location_code NULLS LAST, location_key) AS INTEGER) AS position,
+       location_name, source_location_code, peak_value, peak_value_date, peak_per_100k, peak_per_100k_date,
+       days_observed, first_observed_date, last_observed_date
+FROM peak_pressure_mart
+WHERE indicator_code = 'daily_intensive_care_occupancy'
+  AND source_location_code IN (SELECT code FROM _report_codes)

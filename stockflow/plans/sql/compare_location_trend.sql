@@ -1,0 +1,5 @@
+-- uses: monthly_activity_mart, _report_codes
+SELECT month_start_date, location_name, source_location_code, monthly_per_100k AS value, days_observed
+FROM monthly_activity_mart
+WHERE indicator_code = 'daily_intensive_care_occupancy'
+  AND source_location_code IN (SELECT code FROM _report_codes)

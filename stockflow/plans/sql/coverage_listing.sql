@@ -1,0 +1,6 @@
+-- uses: location_coverage_mart
+SELECT CAST(row_number() OVER (ORDER BY reporting_completeness_pct DESC NULLS LAST, source_location_code NULLS LAST, location_key) AS INTEGER) AS position,
+       location_name, source_location_code, indicator_name, first_observed_date, last_observed_date,
+       days_reported, reporting_completeness_pct, coverage_grade
+FROM location_coverage_mart
+WHERE indicator_code = 'daily_intensive_care_occupancy'

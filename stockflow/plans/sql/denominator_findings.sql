@@ -1,0 +1,16 @@
+-- uses: rate_reconciliation_mart
+WITH groups AS (
+    SELECT location_name, denominator_agreement,
+           max(publisher_implied_population) AS publisher_population,
+           max(reference_population) AS reference_population,
+           avg(median_variance_pct) AS mean_median, CAST(sum(rows_compared) AS BIGINT) AS rows_compared
+    FROM rate_reconciliation_mart
+    WHERE denominator_agreement <> 'Aligned'
+    GROUP BY location_name, denominator_agreement
+)
+SELECT CAST(row_number() OVER (ORDER BY abs(mean_median) DESC NULLS LAST, location_name NULLS LAST, denominator_agreement) AS INTEGER) AS position,
+       location_name, denominator_agreement, publisher_population, reference_population,
+       round(mean_median, 1) AS median_variance_pct, rows_compared
+FROM groups
+ORDER BY position
+LIMIT 6

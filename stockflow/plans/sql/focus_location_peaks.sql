@@ -1,0 +1,5 @@
+-- uses: peak_pressure_mart, _report_focus
+SELECT indicator_name, care_setting, days_observed, first_observed_date, last_observed_date, peak_value,
+       peak_value_date, peak_per_100k, peak_per_100k_date, mean_per_100k
+FROM peak_pressure_mart
+WHERE source_location_code = (SELECT focus FROM _report_focus)

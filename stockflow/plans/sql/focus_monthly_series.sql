@@ -1,0 +1,12 @@
+-- uses: monthly_activity_mart, dim_location_build, _report_focus
+WITH named AS (
+    SELECT coalesce((SELECT min(location_name) FROM dim_location_build
+                     WHERE source_location_code = (SELECT focus FROM _report_focus)),
+                    (SELECT focus FROM _report_focus)) AS name
+)
+SELECT indicator_code, year_month, (SELECT name FROM named) AS location_name, monthly_per_100k, max_per_100k,
+       monthly_value, days_observed,
+       row_number() OVER (PARTITION BY indicator_code ORDER BY coalesce(monthly_per_100k, 0) DESC, year_month) = 1 AS is_peak_month
+FROM monthly_activity_mart
+WHERE source_location_code = (SELECT focus FROM _report_focus)
+  AND indicator_code IN ('daily_intensive_care_occupancy', 'daily_all_hospital_occupancy')

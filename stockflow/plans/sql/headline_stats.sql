@@ -1,0 +1,4 @@
+-- uses: activity_fact_build
+SELECT count(*) AS fact_rows, count(DISTINCT location_key) AS locations, count(DISTINCT indicator_key) AS indicators,
+       min(event_date) AS first_date, max(event_date) AS last_date, max(warehouse_built_at) AS built_at
+FROM activity_fact_build

@@ -1,0 +1,5 @@
+-- uses: dim_indicator_build
+SELECT CAST(row_number() OVER (ORDER BY indicator_name, indicator_code) AS INTEGER) AS position,
+       indicator_code, indicator_name, measure_semantics, default_time_aggregation
+FROM dim_indicator_build
+WHERE indicator_key <> -1

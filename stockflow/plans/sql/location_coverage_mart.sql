@@ -1,0 +1,26 @@
+-- uses: activity_fact_build, dim_location_build, dim_indicator_build
+WITH latest AS (
+    SELECT max(event_date) AS d FROM activity_fact_build
+), series AS (
+    SELECT location_key, indicator_key, min(event_date) AS first_observed_date,
+           max(event_date) AS last_observed_date, count(DISTINCT event_date) AS days_reported,
+           count(*) FILTER (WHERE is_population_unknown) AS rows_without_population
+    FROM activity_fact_build GROUP BY location_key, indicator_key
+), graded AS (
+    SELECT s.*, CAST(date_diff('day', first_observed_date, last_observed_date) + 1 AS BIGINT) AS days_in_span,
+           100.0 * days_reported / (date_diff('day', first_observed_date, last_observed_date) + 1) AS pct
+    FROM series AS s
+)
+SELECT g.location_key, l.location_name, l.source_location_code, l.region, l.location_type, l.has_population_data,
+       g.indicator_key, i.indicator_code, i.indicator_name, i.reporting_frequency,
+       g.first_observed_date, g.last_observed_date, CAST(g.days_reported AS BIGINT) AS days_reported, g.days_in_span,
+       round(g.pct, 2) AS reporting_completeness_pct,
+       CAST(date_diff('day', g.last_observed_date, (SELECT d FROM latest)) AS BIGINT) AS days_behind_dataset,
+       CAST(g.rows_without_population AS BIGINT) AS rows_without_population,
+       CASE WHEN i.reporting_frequency = 'Weekly' AND g.pct >= 12 THEN 'Complete'
+            WHEN i.reporting_frequency = 'Daily' AND g.pct >= 95 THEN 'Complete'
+            WHEN i.reporting_frequency = 'Daily' AND g.pct >= 70 THEN 'Partial'
+            ELSE 'Sparse' END AS coverage_grade
+FROM graded AS g
+LEFT JOIN dim_location_build AS l ON l.location_key = g.location_key
+LEFT JOIN dim_indicator_build AS i ON i.indicator_key = g.indicator_key

@@ -1,0 +1,7 @@
+-- uses: rate_reconciliation_mart
+SELECT CAST(row_number() OVER (ORDER BY abs(median_variance_pct) DESC NULLS LAST, source_location_code NULLS LAST,
+                                        indicator_code NULLS LAST, location_key) AS INTEGER) AS position,
+       location_name, source_location_code, indicator_name, denominator_agreement, publisher_implied_population,
+       reference_population, round(median_variance_pct, 2) AS median_variance_pct, rows_compared
+FROM rate_reconciliation_mart
+WHERE denominator_agreement <> 'Aligned'

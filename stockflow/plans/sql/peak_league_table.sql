@@ -1,0 +1,6 @@
+-- uses: peak_pressure_mart, _report_codes
+SELECT CAST(row_number() OVER (ORDER BY peak_per_100k DESC, source_location_code NULLS LAST, location_key) AS INTEGER) AS position,
+       location_name, source_location_code, region, peak_per_100k, peak_per_100k_date, days_observed,
+       coalesce(source_location_code IN (SELECT code FROM _report_codes), false) AS selected
+FROM peak_pressure_mart
+WHERE indicator_code = 'daily_intensive_care_occupancy' AND peak_per_100k IS NOT NULL

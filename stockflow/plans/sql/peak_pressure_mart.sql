@@ -1,0 +1,28 @@
+-- uses: activity_fact_build, dim_location_build, dim_indicator_build
+WITH series AS (
+    SELECT location_key, indicator_key, count(*) AS days_observed,
+           min(event_date) AS first_observed_date, max(event_date) AS last_observed_date,
+           avg(reported_value) AS mean_value, avg(reported_per_100k) AS mean_per_100k
+    FROM activity_fact_build GROUP BY location_key, indicator_key
+), value_peak AS (
+    SELECT location_key, indicator_key, reported_value AS peak_value, event_date AS peak_value_date
+    FROM activity_fact_build
+    QUALIFY row_number() OVER (PARTITION BY location_key, indicator_key
+                               ORDER BY reported_value DESC NULLS LAST, event_date) = 1
+), rate_peak AS (
+    SELECT location_key, indicator_key, reported_per_100k AS peak_per_100k, event_date AS peak_per_100k_date,
+           derived_per_100k AS peak_derived_per_100k
+    FROM activity_fact_build
+    QUALIFY row_number() OVER (PARTITION BY location_key, indicator_key
+                               ORDER BY reported_per_100k DESC NULLS LAST, event_date) = 1
+)
+SELECT s.location_key, l.location_name, l.source_location_code, l.iso_alpha_3, l.region, l.sub_region,
+       l.location_type, s.indicator_key, i.indicator_code, i.indicator_name, i.care_setting, i.metric_type,
+       i.measure_semantics, s.days_observed, s.first_observed_date, s.last_observed_date, s.mean_value,
+       s.mean_per_100k, v.peak_value, v.peak_value_date, r.peak_per_100k, r.peak_per_100k_date,
+       r.peak_derived_per_100k
+FROM series AS s
+JOIN value_peak AS v USING (location_key, indicator_key)
+JOIN rate_peak AS r USING (location_key, indicator_key)
+LEFT JOIN dim_location_build AS l ON l.location_key = s.location_key
+LEFT JOIN dim_indicator_build AS i ON i.indicator_key = s.indicator_key

@@ -1,0 +1,9 @@
+-- uses: valid_population_rows, dim_location_build
+SELECT CAST(coalesce(l.location_key, -1) AS INTEGER) AS location_key,
+       p.calendar_year,
+       p.population,
+       p.population / 1e6 AS population_millions,
+       p.iso_alpha_3 AS source_location_code
+FROM valid_population_rows AS p
+LEFT JOIN dim_location_build AS l
+       ON l.source_location_code = p.iso_alpha_3 AND l.location_key <> -1

@@ -1,0 +1,25 @@
+-- uses: activity_fact_build, dim_location_build, dim_indicator_build
+WITH compared AS (
+    SELECT location_key, indicator_key, rate_variance_pct AS v,
+           reported_value / (reported_per_million / 1e6) AS implied, CAST(population AS DOUBLE) AS pop
+    FROM activity_fact_build
+    WHERE rate_variance_pct IS NOT NULL AND reported_per_million > 0
+), series AS (
+    SELECT location_key, indicator_key, count(*) AS rows_compared, avg(v) AS mean_variance_pct,
+           median(v) AS median_variance_pct, min(v) AS min_variance_pct, max(v) AS max_variance_pct,
+           max(abs(v)) AS max_abs_variance_pct, count(*) FILTER (WHERE abs(v) > 5) AS rows_over_5pct,
+           100.0 * count(*) FILTER (WHERE abs(v) <= 5) / count(*) AS within,
+           median(implied) AS implied_median, median(pop) AS pop_median
+    FROM compared GROUP BY location_key, indicator_key
+)
+SELECT s.location_key, l.location_name, l.source_location_code, l.region, s.indicator_key, i.indicator_code,
+       i.indicator_name, CAST(s.rows_compared AS BIGINT) AS rows_compared, s.mean_variance_pct,
+       s.median_variance_pct, s.min_variance_pct, s.max_variance_pct, s.max_abs_variance_pct,
+       CAST(s.rows_over_5pct AS BIGINT) AS rows_over_5pct, round(s.within, 2) AS pct_within_5pct,
+       round(s.implied_median, 0) AS publisher_implied_population, round(s.pop_median, 0) AS reference_population,
+       CASE WHEN abs(s.median_variance_pct) <= 2 THEN 'Aligned'
+            WHEN abs(s.median_variance_pct) <= 10 THEN 'Vintage difference'
+            ELSE 'Definitional mismatch' END AS denominator_agreement
+FROM series AS s
+JOIN dim_location_build AS l ON l.location_key = s.location_key
+JOIN dim_indicator_build AS i ON i.indicator_key = s.indicator_key

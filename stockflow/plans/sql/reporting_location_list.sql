@@ -1,0 +1,7 @@
+-- uses: peak_pressure_mart
+WITH members AS (
+    SELECT DISTINCT location_name, source_location_code, region FROM peak_pressure_mart
+)
+SELECT CAST(row_number() OVER (ORDER BY location_name NULLS LAST, source_location_code NULLS LAST, region NULLS LAST) AS INTEGER) AS position,
+       location_name, source_location_code, region
+FROM members

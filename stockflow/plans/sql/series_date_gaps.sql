@@ -1,0 +1,11 @@
+-- uses: activity_fact_build
+WITH dates AS (
+    SELECT DISTINCT location_key, indicator_key, event_date FROM activity_fact_build
+), steps AS (
+    SELECT location_key, indicator_key, event_date AS gap_start,
+           lead(event_date) OVER (PARTITION BY location_key, indicator_key ORDER BY event_date) AS gap_end
+    FROM dates
+)
+SELECT location_key, indicator_key, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) AS INTEGER) AS days_between
+FROM steps
+WHERE gap_end IS NOT NULL AND date_diff('day', gap_start, gap_end) <> 1

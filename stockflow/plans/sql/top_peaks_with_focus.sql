@@ -1,0 +1,12 @@
+-- uses: peak_pressure_mart, _report_focus
+WITH ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY peak_per_100k DESC, source_location_code NULLS LAST, location_key) AS INTEGER) AS rank,
+           location_name, source_location_code, region, peak_per_100k, peak_per_100k_date, days_observed,
+           count(*) OVER () AS ranked_total
+    FROM peak_pressure_mart
+    WHERE indicator_code = 'daily_intensive_care_occupancy' AND peak_per_100k IS NOT NULL
+)
+SELECT rank, location_name, source_location_code, region, peak_per_100k, peak_per_100k_date, days_observed,
+       CAST(ranked_total AS BIGINT) AS ranked_total
+FROM ranked
+WHERE rank <= 14 OR source_location_code = (SELECT focus FROM _report_focus)

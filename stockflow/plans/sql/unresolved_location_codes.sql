@@ -1,0 +1,5 @@
+-- uses: unit_pivot, dim_location_build
+SELECT source_location_code, count(*) AS observations, min(event_date) AS first_date, max(event_date) AS last_date
+FROM unit_pivot
+WHERE source_location_code NOT IN (SELECT source_location_code FROM dim_location_build WHERE source_location_code IS NOT NULL)
+GROUP BY source_location_code

@@ -1,0 +1,12 @@
+-- uses: activity_fact_build
+WITH banded AS (
+    SELECT CASE WHEN abs(rate_variance_pct) <= 1 THEN 1 WHEN abs(rate_variance_pct) <= 5 THEN 2
+                WHEN abs(rate_variance_pct) <= 10 THEN 3 ELSE 4 END AS band_order
+    FROM activity_fact_build WHERE rate_variance_pct IS NOT NULL
+), counted AS (
+    SELECT band_order, count(*) AS rows_in_band FROM banded GROUP BY band_order
+)
+SELECT CASE band_order WHEN 1 THEN 'Within 1%' WHEN 2 THEN '1% to 5%' WHEN 3 THEN '5% to 10%' ELSE 'Over 10%' END AS band,
+       CAST(band_order AS INTEGER) AS band_order, CAST(rows_in_band AS BIGINT) AS rows_in_band,
+       round(100.0 * rows_in_band / sum(rows_in_band) OVER (), 2) AS pct_of_rows
+FROM counted
