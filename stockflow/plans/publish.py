@@ -108,13 +108,18 @@ def gated_publish(
     root: str,
     settings: SuiteSettings = SuiteSettings(),
     built_at: dt.datetime | None = None,
+    suite=None,
 ) -> tuple[Verdict, Warehouse]:
-    """Build a candidate version, run the suite on it, append the results, publish if nothing blocks."""
+    """Build a candidate version, run the suite on it, append the results, publish if nothing blocks.
+
+    ``suite`` defaults to the declared suite for ``settings``.
+    """
     publication = Publication(spark, root)
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     candidate = Warehouse(spark, landed_dir, work_dir=publication.version_path(version), built_at=built_at)
     tables = candidate.build_all()
-    results = run_suite(spark, tables, declared_suite(settings), full_volume=settings.full_volume)
+    checks = declared_suite(settings) if suite is None else suite
+    results = run_suite(spark, tables, checks, full_volume=settings.full_volume)
     append_new_runs(results, publication.history_path)
     s = suite_summary(results).first()
     published = s["blocking"] == 0

@@ -29,11 +29,34 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return found
 
 
+def _arrow_uri(path: str) -> str:
+    return "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file:///") else path
+
+
+def _digests(batches):
+    """SHA-256 of each file, read in 1 MiB chunks (no whole-file buffer)."""
+    import hashlib
+
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        sums = []
+        for path in pdf["path"]:
+            filesystem, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+            digest = hashlib.sha256()
+            with filesystem.open_input_stream(inner) as stream:
+                while chunk := stream.read(1 << 20):
+                    digest.update(chunk)
+            sums.append(digest.hexdigest())
+        yield pdf.assign(sha256=sums)
+
+
 def file_fingerprints(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """One row per file: table name, file name, bytes and lower-case hex SHA-256.
 
-    The digests are computed by the executors from the file contents; a file
-    of zero bytes fails the job, naming it.
+    Files are listed through Hadoop (hidden names included) and hashed by the
+    executors, one file per row, streaming its bytes; a file of zero bytes
+    fails the job, naming it.
     """
     listed = [(table, p, n) for table, root in tables.items() for p, n in list_files(spark, root)]
     empty = [p for _, p, n in listed if n == 0]
@@ -41,17 +64,12 @@ def file_fingerprints(spark: SparkSession, tables: Mapping[str, str]) -> DataFra
         raise EmptyFileError(f"empty landed files: {empty}")
     if not listed:
         raise EmptyFileError("no landed files found")
-    owners = spark.createDataFrame([(p, t) for t, p, _ in listed], "path string, table_name string")
-    contents = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*")
-        .load([p for _, p, _ in listed])
-        .select("path", "content", "length")
-    )
-    joined = contents.join(owners, "path")
-    return joined.select(
+    files = spark.createDataFrame(listed, "table_name string, path string, bytes bigint")
+    files = files.repartition(min(len(listed), spark.sparkContext.defaultParallelism), "path")
+    hashed = files.mapInPandas(_digests, "table_name string, path string, bytes bigint, sha256 string")
+    return hashed.select(
         "table_name",
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("length").cast("bigint").alias("bytes"),
-        F.sha2("content", 256).alias("sha256"),
+        "bytes",
+        "sha256",
     )
