@@ -1,7 +1,10 @@
 """Strict parsing of landed text into dates and numbers.
 
 Spark's casts are lenient ('NaN' becomes NaN, '2021' a date, '1d' a
-number), so each parser guards the cast with a pattern first.
+number), so each parser guards the cast with a pattern first.  The
+``parse_*`` functions expect text that is already trimmed (see
+:func:`~stockflow.functions.text.clean_text`); computing the cleaned text
+once in an earlier projection keeps it from being recomputed per use.
 """
 
 from __future__ import annotations
@@ -13,19 +16,27 @@ from stockflow.functions.text import clean_text
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_INFINITY = float("inf")
 
 
-def strict_date(c: str | Column) -> Column:
+def parse_date(text: Column) -> Column:
     """A real calendar date written YYYY-MM-DD, else NULL ('2021-02-30' is NULL)."""
-    text = clean_text(c)
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def strict_double(c: str | Column) -> Column:
+def parse_double(text: Column) -> Column:
     """A finite decimal number (sign, digits, optional fraction and exponent), else NULL."""
-    text = clean_text(c)
     number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+    # The pattern excludes 'NaN' and 'inf'; an exponent can still overflow to infinity.
+    return F.when(F.abs(number) < F.lit(_INFINITY), number)
+
+
+def strict_date(c: str | Column) -> Column:
+    return parse_date(clean_text(c))
+
+
+def strict_double(c: str | Column) -> Column:
+    return parse_double(clean_text(c))
 
 
 def whole_number(c: str | Column, type_name: str = "int") -> Column:

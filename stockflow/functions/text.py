@@ -8,7 +8,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# White space as in Java's and Python's regular expressions (\s): space, tab, LF, CR, FF, VT.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -17,7 +18,7 @@ def _col(c: str | Column) -> Column:
 
 def trimmed(c: str | Column) -> Column:
     """Remove leading and trailing white space (tabs included), keeping case."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: str | Column) -> Column:

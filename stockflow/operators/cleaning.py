@@ -7,21 +7,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.parse import rounded_count, strict_date, strict_double, whole_number
+from stockflow.functions.parse import parse_date, parse_double, rounded_count, whole_number
 from stockflow.functions.text import clean_text
 
+RAW_TEXT = ("entity", "iso_code", "date", "indicator", "value")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the session's parallelism.
+
+    A landed file written as one Parquet row group is scanned by one task,
+    and everything before the first shuffle would run there.  Inputs that
+    already arrive in enough splits, as large inputs do, are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
 
 def type_activity(raw: DataFrame) -> DataFrame:
-    """Typed landed activity rows, one per input row; unparseable values become NULL."""
-    return raw.select(
+    """Typed landed activity rows, one per input row; unparseable values become NULL.
+
+    Text is cleaned in one projection and parsed in the next, so each
+    column is trimmed once per row.
+    """
+    cleaned = spread(raw).select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("landing_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        clean_text("entity").alias("location_name"),
-        clean_text("iso_code").alias("source_location_code"),
-        strict_date("date").alias("event_date"),
-        clean_text("indicator").alias("source_indicator_label"),
-        strict_double("value").alias("metric_value"),
+        *[clean_text(c).alias(c) for c in RAW_TEXT],
+    )
+    return cleaned.select(
+        "row_id",
+        "landing_file",
+        "line_no",
+        F.col("entity").alias("location_name"),
+        F.col("iso_code").alias("source_location_code"),
+        parse_date(F.col("date")).alias("event_date"),
+        F.col("indicator").alias("source_indicator_label"),
+        parse_double(F.col("value")).alias("metric_value"),
     )
 
 

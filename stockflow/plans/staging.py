@@ -50,22 +50,32 @@ def typed_activity(raw: DataFrame) -> DataFrame:
     return type_activity(require_contract(raw, C.ACTIVITY))
 
 
-def flag_activity(deduped: DataFrame, threshold: float = C.OUTLIER_THRESHOLD) -> DataFrame:
-    """Label attributes, outlier and negative flags on deduplicated activity.
-
-    Fails when a label lies outside the vocabulary.
+def flag_activity(deduped: DataFrame, threshold: float = C.OUTLIER_THRESHOLD, keep=()) -> DataFrame:
+    """Label attributes, outlier and negative flags on deduplicated activity, in key order.
+
+    One range partitioning on the location code serves both the per-series
+    window (a series never spans two partitions) and the key-ordered output.
+    A code's rows are bounded by its labels and the calendar after
+    deduplication.  Unknown labels get NULL attributes; validate with
+    :func:`require_known_labels` before publishing the result.
     """
-    require_known_labels(deduped)
-    attributed = with_label_attributes(deduped)
+    attributed = with_label_attributes(deduped).repartitionByRange("source_location_code")
     flagged = mad_outliers(attributed, "metric_value", SERIES_KEY, threshold)
-    return flagged.withColumn("is_negative_value", F.col("metric_value") < 0).select(
-        *STAGED_ACTIVITY_COLUMNS
+    return (
+        flagged.withColumn("is_negative_value", F.col("metric_value") < 0)
+        .select(*keep, *STAGED_ACTIVITY_COLUMNS)
+        .sortWithinPartitions(*ACTIVITY_KEY)
     )
 
 
 def stage_activity(raw: DataFrame, threshold: float = C.OUTLIER_THRESHOLD) -> DataFrame:
-    """The whole activity staging: contract, typing, NULL keys, last arrival, labels, flags."""
-    return flag_activity(dedupe_activity(typed_activity(raw)), threshold)
+    """The whole activity staging: contract, typing, NULL keys, last arrival, labels, flags.
+
+    Fails when a label lies outside the vocabulary.
+    """
+    deduped = dedupe_activity(typed_activity(raw))
+    require_known_labels(deduped)
+    return flag_activity(deduped, threshold)
 
 
 def sorted_by_key(df: DataFrame, key=ACTIVITY_KEY) -> DataFrame:
@@ -205,6 +215,7 @@ __all__ = [
     "ACTIVITY_KEY",
     "ACTIVITY_REQUIRED",
     "AuditCounts",
+    "require_known_labels",
     "audit_counts",
     "conform_locations",
     "flag_activity",

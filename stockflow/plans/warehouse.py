@@ -85,17 +85,31 @@ class Warehouse:
     def typed_activity(self) -> DataFrame:
         return staging.typed_activity(self.landed("activity_raw"))
 
+    @cached_property
+    def _staged_with_arrival(self) -> DataFrame:
+        """Staged activity plus each row's ``row_id``, written once in key order.
+
+        Labels are validated on the written table (one column, distinct), so
+        the landed feed is typed and deduplicated only once; an unknown label
+        fails the build before any model reads the table.
+        """
+        def build():
+            deduped = dedupe_activity(self.typed_activity)
+            return staging.flag_activity(deduped, self.outlier_threshold, keep=("row_id",))
+
+        written = self._write("staged_activity", build)
+        staging.require_known_labels(written)
+        return written
+
     @cached_property
     def deduped_activity(self) -> DataFrame:
-        return self._write("activity_deduped", lambda: dedupe_activity(self.typed_activity))
+        return self._staged_with_arrival.select(
+            "row_id", "location_name", "source_location_code", "event_date", "source_indicator_label", "metric_value"
+        )
 
     @cached_property
     def staged_activity(self) -> DataFrame:
-        def build():
-            flagged = staging.flag_activity(self.deduped_activity, self.outlier_threshold)
-            return staging.sorted_by_key(flagged)
-
-        return self._write("staged_activity", build)
+        return self._staged_with_arrival.select(*staging.STAGED_ACTIVITY_COLUMNS)
 
     @cached_property
     def geography(self) -> DataFrame:
