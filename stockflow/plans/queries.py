@@ -340,6 +340,13 @@ def latest_quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_quality_run(read_landed(spark, folder, "quality_log"))
 
 
+def dashboard_snapshot(spark: SparkSession, folder: str, focus: str | None = None) -> DataFrame:
+    """Write the static report page to a fresh folder and return the figures it shows."""
+    from stockflow.plans.report_page import publish_snapshot
+
+    return publish_snapshot(spark, _w(spark, folder), scratch_path(spark, "report-page"), focus)
+
+
 # -- checks ------------------------------------------------------------------------------
 
 
