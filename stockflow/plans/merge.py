@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from stockflow import config as C
 from stockflow.operators import facts
-from stockflow.plans import staging
 from stockflow.plans.warehouse import Warehouse
 from stockflow.streaming.store import StagedActivityStore
 
@@ -41,13 +40,18 @@ class IncrementalFact:
 
     def _warehouse(self, batch_id: int) -> Warehouse:
         staged = self.store.staged()
-        return Warehouse(
+        w = Warehouse(
             self.spark,
             self.landed_dir,
             work_dir=f"{self.root}/models/batch_id={batch_id}",
             built_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             staged_activity=staged,
         )
+        if self._current is not None:
+            # Countries, overrides and population do not depend on the activity feed.
+            for name in ("geography", "overrides", "population"):
+                w.__dict__[name] = getattr(self._current, name)
+        return w
 
     @staticmethod
     def _series_keys(w: Warehouse, rows: DataFrame) -> DataFrame:
@@ -68,16 +72,11 @@ class IncrementalFact:
 
     def merge(self, landed_activity: DataFrame, batch_id: int) -> DataFrame:
         """Merge landed rows (activity_raw layout) and return the fact as it now stands."""
-        touched = sorted(
-            r[0]
-            for r in staging.dedupe_activity(staging.type_activity(landed_activity))
-            .select(self.store.bucket_of().alias("b"))
-            .distinct()
-            .collect()
-        )
-        self.store.upsert(landed_activity, batch_id)
-        new = self._warehouse(batch_id)
+        touched = self.store.upsert(landed_activity, batch_id)
         old = self._current
+        if old is not None and not touched:
+            return old.activity_fact
+        new = self._warehouse(batch_id)
         keys_kept = old is not None and all(
             _same_rows(getattr(old, d).select(*cols), getattr(new, d).select(*cols))
             for d, cols in (
@@ -86,7 +85,7 @@ class IncrementalFact:
                 ("dim_date", ("date_key",)),
             )
         )
-        if not keys_kept or not touched:
+        if not keys_kept:
             fact = new.activity_fact
         else:
             # Series with a row in a touched bucket, and every valid row of those series.
