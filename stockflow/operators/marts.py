@@ -309,8 +309,8 @@ def approx_rate_reconciliation(
     return rate_reconciliation(fact, dim_location, dim_indicator, rules, medians=sketch)
 
 
-def series_date_gaps(fact: DataFrame) -> DataFrame:
-    """Neighbouring distinct dates of a series that are not one day apart.
+def series_date_gaps(fact: DataFrame, step: int = 1) -> DataFrame:
+    """Neighbouring distinct dates of a series that are not ``step`` days apart.
 
     A window over one series holds at most one row per calendar day, because
     dates are made distinct first.
@@ -321,5 +321,15 @@ def series_date_gaps(fact: DataFrame) -> DataFrame:
         *SERIES, F.col("event_date").alias("gap_start"), nxt.alias("gap_end")
     ).where(F.col("gap_end").isNotNull())
     return steps.withColumn("days_between", F.datediff("gap_end", "gap_start")).where(
-        F.col("days_between") != 1
+        F.col("days_between") != step
     )
+
+
+def weekly_series_spacing(fact: DataFrame, dim_indicator: DataFrame, step: int = 7) -> DataFrame:
+    """Steps between neighbouring dates of weekly series that are not one week.
+
+    Monthly flow totals sum whatever weekly rows exist, so a weekly series
+    reported at a shorter or irregular step would be over- or under-counted.
+    """
+    weekly = dim_indicator.where(F.col("reporting_frequency") == "Weekly").select("indicator_key")
+    return series_date_gaps(fact.join(F.broadcast(weekly), "indicator_key", "left_semi"), step)

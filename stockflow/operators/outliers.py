@@ -53,25 +53,40 @@ def mad_outliers(
     )
 
 
+def _sketch_mad_scores(df: DataFrame, value: str, keys: list[str], consistency: float, accuracy: int) -> DataFrame:
+    medians = approx_group_medians(df, keys, value, "series_median", accuracy)
+    with_median = df.join(medians, keys, "left")
+    deviations = with_median.withColumn("_dev", F.abs(F.col(value) - F.col("series_median")))
+    mads = approx_group_medians(deviations, keys, "_dev", "mad", accuracy)
+    return (
+        deviations.join(mads, keys, "left")
+        .drop("_dev")
+        .withColumn("score", _score(F.col(value), F.col("series_median"), F.col("mad"), consistency))
+    )
+
+
 def approx_mad_scores(
     df: DataFrame,
     value: str,
     keys: Sequence[str],
     consistency: float = C.MAD_CONSISTENCY,
     accuracy: int = 10_000,
+    exact_up_to: int = 100_000,
 ) -> DataFrame:
-    """As :func:`mad_scores` with sketch medians, for series too long for one task.
+    """As :func:`mad_scores`, with sketch medians for series longer than ``exact_up_to`` rows.
 
-    Two grouped ``percentile_approx`` passes, each joined back on the series
-    key; the joins are left to adaptive execution, which splits a skewed key.
+    Series up to that length are scored exactly over a window (one task holds
+    at most ``exact_up_to`` rows).  Longer series use two grouped
+    ``percentile_approx`` passes joined back on the series key; sketches
+    merge across tasks, and adaptive execution splits a skewed join key.
+    A sketch median on a short series can be one middle value instead of
+    their mean, which is why short series stay exact.
     """
     keys = list(keys)
-    medians = approx_group_medians(df, keys, value, "series_median", accuracy)
-    with_median = df.join(medians, keys, "left")
-    deviations = with_median.withColumn("_dev", F.abs(F.col(value) - F.col("series_median")))
-    mads = approx_group_medians(deviations, keys, "_dev", "mad", accuracy)
-    return (
-        deviations.join(mads, keys, "left")
-        .drop("_dev")
-        .withColumn("score", _score(F.col(value), F.col("series_median"), F.col("mad"), consistency))
+    lengths = df.groupBy(*keys).agg(F.count(value).alias("_n"))
+    sized = df.join(lengths, keys, "left")
+    short = sized.where(F.col("_n") <= exact_up_to).drop("_n")
+    long = sized.where(F.col("_n") > exact_up_to).drop("_n")
+    return mad_scores(short, value, keys, consistency).unionByName(
+        _sketch_mad_scores(long, value, keys, consistency, accuracy)
     )

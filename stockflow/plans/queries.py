@@ -193,6 +193,12 @@ def series_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.select("location_key", "indicator_key", "gap_start", "gap_end", F.col("days_between").cast("int"))
 
 
+def weekly_series_spacing(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    gaps = marts.weekly_series_spacing(w.activity_fact, w.dim_indicator)
+    return gaps.select("location_key", "indicator_key", "gap_start", "gap_end", F.col("days_between").cast("int"))
+
+
 def activity_star_view(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
     dates = w.dim_date.select("date_key", "year_month")
@@ -472,6 +478,13 @@ QUALITY_LOG_COLUMNS = (
 )
 
 
+def ingestion_source_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: how often it was fetched, how often its content changed, and when."""
+    from stockflow.sources.manifest import source_summary
+
+    return source_summary(_w(spark, folder).ingestion_runs)
+
+
 def quality_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append every stored run to a fresh history; sending the log again adds nothing."""
     log = read_landed(spark, folder, "quality_log").select(*QUALITY_LOG_COLUMNS)

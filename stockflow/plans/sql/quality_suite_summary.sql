@@ -1,6 +1,6 @@
 SELECT run_id,
-       CAST(min(TRY_CAST(executed_at AS TIMESTAMPTZ)) AS TIMESTAMP) AS first_executed_at,
-       CAST(max(TRY_CAST(executed_at AS TIMESTAMPTZ)) AS TIMESTAMP) AS last_executed_at,
+       min(TRY_CAST(executed_at AS TIMESTAMPTZ)) AT TIME ZONE 'UTC' AS first_executed_at,
+       max(TRY_CAST(executed_at AS TIMESTAMPTZ)) AT TIME ZONE 'UTC' AS last_executed_at,
        count(*) AS total,
        count(*) FILTER (WHERE status = 'pass') AS passed,
        count(*) FILTER (WHERE status IS DISTINCT FROM 'pass') AS failed,

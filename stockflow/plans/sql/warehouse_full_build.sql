@@ -1,0 +1,14 @@
+-- uses: valid_activity_rows, staged_locations, valid_population_rows, dim_date_build, dim_location_build, dim_indicator_build, population_fact_build, activity_fact_build, monthly_activity_mart, peak_pressure_mart, location_coverage_mart, rate_reconciliation_mart, ingestion_runs_build
+SELECT 'stg_hospital_activity' AS model, CAST(count(*) AS BIGINT) AS row_count FROM valid_activity_rows
+UNION ALL SELECT 'stg_location', count(*) FROM staged_locations
+UNION ALL SELECT 'stg_population', count(*) FROM valid_population_rows
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date_build
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location_build
+UNION ALL SELECT 'dim_indicator', count(*) FROM dim_indicator_build
+UNION ALL SELECT 'fct_population_annual', count(*) FROM population_fact_build
+UNION ALL SELECT 'fct_hospital_activity', count(*) FROM activity_fact_build
+UNION ALL SELECT 'mart_monthly_activity', count(*) FROM monthly_activity_mart
+UNION ALL SELECT 'mart_peak_pressure', count(*) FROM peak_pressure_mart
+UNION ALL SELECT 'mart_location_coverage', count(*) FROM location_coverage_mart
+UNION ALL SELECT 'mart_rate_reconciliation', count(*) FROM rate_reconciliation_mart
+UNION ALL SELECT 'meta_ingestion_runs', count(*) FROM ingestion_runs_build

@@ -1,0 +1,14 @@
+-- uses: activity_fact_build, dim_indicator_build
+WITH dates AS (
+    SELECT DISTINCT f.location_key, f.indicator_key, f.event_date
+    FROM activity_fact_build AS f JOIN dim_indicator_build AS i ON i.indicator_key = f.indicator_key
+    WHERE i.reporting_frequency = 'Weekly'
+), steps AS (
+    SELECT location_key, indicator_key, event_date AS gap_start,
+           lead(event_date) OVER (PARTITION BY location_key, indicator_key ORDER BY event_date) AS gap_end
+    FROM dates
+)
+SELECT location_key, indicator_key, gap_start, gap_end,
+       CAST(date_diff('day', gap_start, gap_end) AS INTEGER) AS days_between
+FROM steps
+WHERE gap_end IS NOT NULL AND date_diff('day', gap_start, gap_end) <> 7

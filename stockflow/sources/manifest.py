@@ -56,3 +56,16 @@ def mark_content_changes(records: DataFrame) -> DataFrame:
 def ingestion_runs(lines: DataFrame) -> DataFrame:
     """Manifest lines as typed provenance records with the content-change flag."""
     return mark_content_changes(parse_manifest(lines))
+
+
+def source_summary(runs: DataFrame) -> DataFrame:
+    """Per source: fetches, changed and cached fetches, first and last fetch, bytes, most attempts."""
+    return runs.groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if("content_changed").alias("changed_fetches"),
+        F.count_if("from_cache").alias("cached_fetches"),
+        F.min("fetched_at_utc").alias("first_fetched"),
+        F.max("fetched_at_utc").alias("last_fetched"),
+        F.sum("bytes_downloaded").alias("bytes_downloaded"),
+        F.max("attempts").alias("max_attempts"),
+    )
