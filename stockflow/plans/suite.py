@@ -26,6 +26,14 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Check:
+    """One declared check.
+
+    ``violations`` builds the DataFrame of violating rows.  A row-level
+    check also states ``violating``: a SQL condition true exactly on its
+    violating rows of ``model``, which lets the suite count several such
+    checks of one table in a single aggregate pass.
+    """
+
     name: str
     model: str
     test_type: str
@@ -33,6 +41,19 @@ class Check:
     violations: Callable[[Tables], DataFrame]
     severity: str = "error"
     volume: bool = False
+    violating: str | None = None
+
+
+def not_null(name: str, model: str, column: str, description: str, where: str | None = None) -> Check:
+    condition = f"({column}) IS NULL" + (f" AND ({where})" if where else "")
+    return Check(name, model, "not_null", description,
+                 lambda t: Q.check_not_null(t[model], column, where), violating=condition)
+
+
+def expression(name: str, model: str, predicate: str, description: str, where: str | None = None) -> Check:
+    condition = f"NOT ({predicate})" + (f" AND ({where})" if where else "")
+    return Check(name, model, "expression", description,
+                 lambda t: Q.check_expression(t[model], predicate, where), violating=condition)
 
 
 def declared_suite(s: SuiteSettings = SuiteSettings()) -> list[Check]:
@@ -42,8 +63,8 @@ def declared_suite(s: SuiteSettings = SuiteSettings()) -> list[Check]:
     return [
         Check("dim_date_key_unique", cal, "unique", "Date dim key unique.",
               lambda t: Q.check_unique(t[cal], "date_key")),
-        Check("dim_date_full_date_not_null", cal, "not_null", "Date dim full date present except on Unknown.",
-              lambda t: Q.check_not_null(t[cal], "full_date", "date_key <> -1")),
+        not_null("dim_date_full_date_not_null", cal, "full_date", "Date dim full date present except on Unknown.",
+                 "date_key <> -1"),
         Check("dim_location_key_unique", loc, "unique", "Location dim key unique.",
               lambda t: Q.check_unique(t[loc], "location_key")),
         Check("dim_location_code_unique", loc, "unique", "Location dim code unique.",
@@ -72,19 +93,17 @@ def declared_suite(s: SuiteSettings = SuiteSettings()) -> list[Check]:
               lambda t: Q.check_accepted_values(t[loc], "location_type", s.accepted_location_types)),
         Check("coverage_grade_values", cov, "accepted_values", "Coverage grades are known.",
               lambda t: Q.check_accepted_values(t[cov], "coverage_grade", s.accepted_grades)),
-        Check("fct_activity_no_unknown_keys", fact, "expression", "No activity row falls to an Unknown key.",
-              lambda t: Q.check_expression(t[fact], "date_key <> -1 AND location_key <> -1 AND indicator_key <> -1")),
-        Check("dim_location_reporting_classified", loc, "expression", "Reporting locations have a region.",
-              lambda t: Q.check_expression(t[loc], "region IS NOT NULL", "reports_hospital_activity")),
-        Check("fct_activity_value_non_negative", fact, "expression", "Reported values are not negative.",
-              lambda t: Q.check_expression(t[fact], "reported_value >= 0")),
-        Check("fct_population_positive", pop, "expression", "Populations are positive.",
-              lambda t: Q.check_expression(t[pop], "population > 0")),
-        Check("fct_activity_rate_scales", fact, "expression", "Per-100k is per-million over ten.",
-              lambda t: Q.check_expression(t[fact], "abs(reported_per_100k * 10 - reported_per_million) < 1e-9")),
-        Check("fct_activity_plausible_date", fact, "expression", "Dates lie between the first day and today.",
-              lambda t: Q.check_expression(
-                  t[fact], f"event_date BETWEEN DATE'{s.earliest_date}' AND current_date()")),
+        expression("fct_activity_no_unknown_keys", fact, "date_key <> -1 AND location_key <> -1 AND indicator_key <> -1",
+                   "No activity row falls to an Unknown key."),
+        expression("dim_location_reporting_classified", loc, "region IS NOT NULL",
+                   "Reporting locations have a region.", "reports_hospital_activity"),
+        expression("fct_activity_value_non_negative", fact, "reported_value >= 0", "Reported values are not negative."),
+        expression("fct_population_positive", pop, "population > 0", "Populations are positive."),
+        expression("fct_activity_rate_scales", fact, "abs(reported_per_100k * 10 - reported_per_million) < 1e-9",
+                   "Per-100k is per-million over ten."),
+        expression("fct_activity_plausible_date", fact,
+                   f"event_date BETWEEN DATE'{s.earliest_date}' AND current_date()",
+                   "Dates lie between the first day and today."),
         Check("fct_activity_row_count", fact, "row_count", "Activity fact volume is plausible.",
               lambda t: Q.check_row_count(t[fact], s.fact_min_rows, s.fact_max_rows), volume=True),
         Check("dim_location_row_count", loc, "row_count", "Enough locations are listed.",
@@ -119,6 +138,37 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+def _fused_counts(tables: Tables, checks: list[Check]) -> dict[str, int]:
+    """Violation counts of row-level checks, one aggregate pass per table.
+
+    A check whose condition does not analyse is left out, and if a fused
+    pass fails at run time its checks are left out too; both then run on
+    their own, so an error stays with its check.
+    """
+    counts: dict[str, int] = {}
+    by_model: dict[str, list[Check]] = {}
+    for c in checks:
+        if c.violating and c.model in tables:
+            by_model.setdefault(c.model, []).append(c)
+    for model, group in by_model.items():
+        df = tables[model]
+        usable = []
+        for c in group:
+            try:
+                df.select(F.count_if(F.expr(c.violating))).schema
+                usable.append(c)
+            except Exception:
+                continue
+        if not usable:
+            continue
+        try:
+            row = df.agg(*[F.count_if(F.expr(c.violating)).alias(f"c{i}") for i, c in enumerate(usable)]).first()
+        except Exception:
+            continue
+        counts.update({c.name: int(row[f"c{i}"]) for i, c in enumerate(usable)})
+    return counts
+
+
 def run_suite(
     spark: SparkSession,
     tables: Tables,
@@ -126,22 +176,29 @@ def run_suite(
     run_id: str | None = None,
     full_volume: bool = True,
 ) -> DataFrame:
-    """Evaluate every check into one result row: pass, fail or error."""
+    """Evaluate every check into one result row: pass, fail or error.
+
+    Row-level checks of one table share a single aggregate pass; their
+    duration is that pass's time divided among them.
+    """
     run_id = run_id or str(uuid.uuid4())
+    checks = [c for c in (suite if suite is not None else declared_suite()) if full_volume or not c.volume]
+    start = time.perf_counter()
+    fused = _fused_counts(tables, checks)
+    fused_share = (time.perf_counter() - start) / max(len(fused), 1)
     rows = []
-    for check in suite if suite is not None else declared_suite():
-        if check.volume and not full_volume:
-            continue
+    for check in checks:
         at = dt.datetime.now(dt.timezone.utc).isoformat()
         start = time.perf_counter()
         try:
-            failing = check.violations(tables).count()
+            failing = fused[check.name] if check.name in fused else check.violations(tables).count()
             status, message = ("pass", "") if failing == 0 else ("fail", f"{failing} failing rows")
         except Exception as exc:
             failing, status, message = -1, "error", f"{type(exc).__name__}: {exc}"[:2000]
+        took = fused_share if check.name in fused else time.perf_counter() - start
         rows.append(
             (run_id, at, check.name, check.model, check.test_type, check.severity or "error",
-             status, int(failing), round(time.perf_counter() - start, 4), check.description, message)
+             status, int(failing), round(took, 4), check.description, message)
         )
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 

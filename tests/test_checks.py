@@ -114,3 +114,20 @@ def test_error_is_recorded_and_does_not_stop_the_suite(spark, star):
     assert got["fine"]["status"] == "pass"
     s = suite_summary(results).first()
     assert (s["total"], s["passed"], s["failed"], s["warnings"], s["blocking"]) == (3, 1, 2, 1, 1)
+
+
+def test_fused_counts_equal_separate_counts(spark, star):
+    suite = declared_suite()
+    fused = {r["test_name"]: r["failing_rows"] for r in run_suite(spark, star, suite).collect()}
+    for check in suite:
+        if check.violating:
+            assert fused[check.name] == check.violations(star).count(), check.name
+
+
+def test_fused_check_with_bad_condition_is_an_error(spark, star):
+    from stockflow.plans.suite import expression
+
+    checks = [expression("bad", "dim_date", "no_such_column > 0", "Bad."),
+              expression("good", "dim_date", "date_key IS NOT NULL", "Good.")]
+    got = {r["test_name"]: r for r in run_suite(spark, star, checks).collect()}
+    assert got["bad"]["status"] == "error" and got["good"]["status"] == "pass"
