@@ -13,15 +13,19 @@ from stockflow.functions.text import clean_text
 RAW_TEXT = ("entity", "iso_code", "date", "indicator", "value")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, column: str) -> DataFrame:
     """Spread an input read by fewer tasks than the session's parallelism.
 
     A landed file written as one Parquet row group is scanned by one task,
     and everything before the first shuffle would run there.  Inputs that
     already arrive in enough splits, as large inputs do, are left alone.
+    Rows are hashed on ``column``, which should be close to unique.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hashing, because a round-robin repartition sorts every row first to stay deterministic on retry.
+    return df.repartition(target, column)
 
 
 def type_activity(raw: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def type_activity(raw: DataFrame) -> DataFrame:
     Text is cleaned in one projection and parsed in the next, so each
     column is trimmed once per row.
     """
-    cleaned = spread(raw).select(
+    cleaned = spread(raw, "row_id").select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("landing_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
@@ -89,11 +93,23 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
 
 def dedupe_activity(typed: DataFrame) -> DataFrame:
-    """Drop rows lacking a key or value, then let the last arrival win per key."""
-    kept = drop_null_keys(typed, ACTIVITY_REQUIRED).select(
-        "row_id", "location_name", *ACTIVITY_KEY, "metric_value"
+    """Drop rows lacking a key or value, then let the last arrival win per key.
+
+    Completeness is tested inside the aggregate: ``max_by`` skips rows whose
+    ordering is NULL, so an incomplete row never wins and a key with no
+    complete row keeps nothing.  A filter before the aggregate would be
+    pushed below the typing projection, where Catalyst inlines the parse
+    expressions and every row's text would be trimmed and parsed twice.
+    """
+    complete = ~any_null(ACTIVITY_REQUIRED)
+    picked = typed.groupBy(*ACTIVITY_KEY).agg(
+        F.max_by(F.struct("row_id", "location_name", "metric_value"), F.when(complete, F.col("row_id"))).alias(
+            "_kept"
+        )
+    )
+    return picked.where(F.col("_kept").isNotNull()).select(
+        "_kept.row_id", "_kept.location_name", *ACTIVITY_KEY, "_kept.metric_value"
     )
-    return dedupe_keep_last(kept, ACTIVITY_KEY, "row_id")
 
 
 def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -65,8 +65,24 @@ def test_filters_and_columns_reach_the_scan(spark, w):
 
 
 def test_staging_shuffles_twice(spark, folders):
+    """Deduplication and the range partitioning are the only shuffles of staging.
+
+    The small landed file is read by one task, so it is also spread on the
+    row id before typing; larger inputs skip that exchange.
+    """
     raw = read_landed(spark, folders["small"], "activity_raw")
     plan = plan_of(staging.flag_activity(dedupe_activity(staging.typed_activity(raw))))
-    hashed = plan.count("Exchange hashpartitioning")
-    ranged = plan.count("Exchange rangepartitioning")
-    assert (hashed, ranged) == (1, 1)
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    spread = [line for line in exchanges if "hashpartitioning(row_id" in line]
+    hashed = [line for line in exchanges if "hashpartitioning(source_location_code" in line]
+    ranged = [line for line in exchanges if "rangepartitioning(source_location_code" in line]
+    assert (len(spread), len(hashed), len(ranged)) == (int(raw.rdd.getNumPartitions() < 4), 1, 1)
+    assert len(exchanges) == len(spread) + len(hashed) + len(ranged)
+
+
+def test_typing_is_not_repeated_in_a_filter(spark, folders):
+    """The text of each landed row is parsed once, not again in a pushed-down filter."""
+    raw = read_landed(spark, folders["small"], "activity_raw")
+    plan = plan_of(dedupe_activity(staging.typed_activity(raw)))
+    parsing = [line.strip().split(" ")[1] for line in plan.splitlines() if "RLIKE" in line]
+    assert parsing == ["Project"]
