@@ -92,26 +92,31 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return _keep_by(df, keys, order, last=False)
 
 
-def dedupe_activity(typed: DataFrame) -> DataFrame:
-    """Drop rows lacking a key or value, then let the last arrival win per key.
+def keep_last_complete(df: DataFrame, keys: Sequence[str], required: Sequence[str], order: str) -> DataFrame:
+    """Drop rows lacking a required column, then keep the last row (largest ``order``) per key.
 
     Completeness is tested inside the aggregate: ``max_by`` skips rows whose
     ordering is NULL, so an incomplete row never wins and a key with no
     complete row keeps nothing.  A filter before the aggregate would be
-    pushed below the typing projection, where Catalyst inlines the parse
+    pushed below a typing projection, where Catalyst inlines the parse
     expressions and every row's text would be trimmed and parsed twice.
     """
-    complete = ~any_null(ACTIVITY_REQUIRED)
-    picked = typed.groupBy(*ACTIVITY_KEY).agg(
-        F.max_by(F.struct("row_id", "location_name", "metric_value"), F.when(complete, F.col("row_id"))).alias(
-            "_kept"
-        )
-    )
-    return picked.where(F.col("_kept").isNotNull()).select(
-        "_kept.row_id", "_kept.location_name", *ACTIVITY_KEY, "_kept.metric_value"
+    complete = ~any_null(list(required))
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.when(complete, F.col(order))).alias("_kept"))
+    return (
+        picked.where(F.col("_kept").isNotNull())
+        .select(*[F.col(k) for k in keys], *[F.col(f"_kept.{c}").alias(c) for c in rest])
+        .select(*df.columns)
     )
 
 
+def dedupe_activity(typed: DataFrame) -> DataFrame:
+    """Drop rows lacking a key or value, then let the last arrival win per key."""
+    kept = typed.select("row_id", "location_name", *ACTIVITY_KEY, "metric_value")
+    return keep_last_complete(kept, ACTIVITY_KEY, ACTIVITY_REQUIRED, "row_id")
+
+
 def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim the given text columns and turn empty text into NULL."""
     return df.withColumns({c: clean_text(c) for c in columns})

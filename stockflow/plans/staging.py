@@ -21,9 +21,9 @@ from stockflow.operators.cleaning import (
     clean_columns,
     dedupe_activity,
     dedupe_keep_first,
-    dedupe_keep_last,
     drop_null_keys,
     fill_blank_labels,
+    keep_last_complete,
     type_activity,
     type_population,
 )
@@ -125,8 +125,7 @@ def typed_population(raw: DataFrame) -> DataFrame:
 
 def stage_population(raw: DataFrame, geography: DataFrame) -> DataFrame:
     """Yearly population: complete rows, later revisions win, roll-up codes flagged."""
-    typed = drop_null_keys(typed_population(raw), [*POPULATION_KEY, "population"])
-    kept = dedupe_keep_last(typed, POPULATION_KEY, "line_no")
+    kept = keep_last_complete(typed_population(raw), POPULATION_KEY, [*POPULATION_KEY, "population"], "line_no")
     flagged = flag_absent(kept, "iso_alpha_3", geography, "alpha_3", "is_aggregate")
     return flagged.select("iso_alpha_3", "calendar_year", "location_name", "population", "is_aggregate")
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from stockflow.config import ACTIVITY
 from stockflow.functions.parse import rounded_count, strict_date, strict_double, strict_flag, whole_number
 from stockflow.functions.text import clean_text, normalize_heading
-from stockflow.operators.cleaning import dedupe_activity, dedupe_keep_first, type_activity
+from stockflow.operators.cleaning import (
+    dedupe_activity,
+    dedupe_keep_first,
+    dedupe_keep_last,
+    drop_null_keys,
+    keep_last_complete,
+    type_activity,
+)
 from stockflow.operators.headers import ContractError, contract_verdict, require_contract
 from stockflow.operators.labels import UnknownLabelError, decompose_labels, require_known_labels
 
@@ -91,6 +98,31 @@ def test_dedupe_does_not_depend_on_partitioning(spark, folders):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
+def test_keep_last_complete(spark):
+    rows = [
+        (1, "X", 10.0),
+        (2, "X", None),  # later but incomplete: the earlier row stays
+        (3, "Y", None),  # no complete row: the key disappears
+        (4, None, 1.0),  # NULL key: dropped
+        (5, "Z", 1.0),
+        (6, "Z", 2.0),
+    ]
+    df = spark.createDataFrame(rows, "line_no long, k string, v double")
+    got = {r["k"]: (r["line_no"], r["v"]) for r in keep_last_complete(df, ["k"], ["k", "v"], "line_no").collect()}
+    assert got == {"X": (1, 10.0), "Z": (6, 2.0)}
+
+
+def test_keep_last_complete_equals_filter_then_dedupe(spark, folders):
+    typed = type_activity(spark.read.parquet(f"{folders['odd']}/activity_raw.parquet")).select(
+        "row_id", "location_name", "source_location_code", "event_date", "source_indicator_label", "metric_value"
+    )
+    key = ["source_location_code", "event_date", "source_indicator_label"]
+    fused = keep_last_complete(typed, key, [*key, "metric_value"], "row_id")
+    stepwise = dedupe_keep_last(drop_null_keys(typed, [*key, "metric_value"]), key, "row_id")
+    assert fused.count() > 0
+    assert fused.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(fused).count() == 0
+
+
 def test_keep_first_listing(spark):
     df = spark.createDataFrame([(3, "X", "late"), (1, "X", "early"), (2, "Y", "only")], "line_no long, k string, v string")
     got = {r["k"]: r["v"] for r in dedupe_keep_first(df, ["k"], "line_no").collect()}
