@@ -80,9 +80,11 @@ def _keep_by(df: DataFrame, keys: Sequence[str], order: str, last: bool) -> Data
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, per key, the row with the largest ``order`` value (the last arrival).
 
-    A hash aggregate with ``max_by``: partial aggregation merges repeats
-    before the shuffle, and the key spreads one busy location over many
-    tasks because it includes the date.
+    One aggregate with ``max_by`` over the other columns as a struct (Spark
+    runs it as a sort aggregate, which spills, because the buffer holds
+    text).  Partial aggregation merges repeats before the shuffle, and the
+    key spreads one busy location over many tasks because it includes the
+    date.
     """
     return _keep_by(df, keys, order, last=True)
 
