@@ -76,7 +76,8 @@ def test_staging_shuffles_twice(spark, folders):
     spread = [line for line in exchanges if "hashpartitioning(row_id" in line]
     hashed = [line for line in exchanges if "hashpartitioning(source_location_code" in line]
     ranged = [line for line in exchanges if "rangepartitioning(source_location_code" in line]
-    assert (len(spread), len(hashed), len(ranged)) == (int(raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism), 1, 1)
+    narrow = raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert (len(spread), len(hashed), len(ranged)) == (int(narrow), 1, 1)
     assert len(exchanges) == len(spread) + len(hashed) + len(ranged)
 
 
