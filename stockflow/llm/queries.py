@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.archive import read_archive, write_archive
+from stockflow.llm.grammar import read_token_ids, write_token_ids
 from stockflow.llm.line_dedup import dedup_lines
+from stockflow.llm.token_counts import count_tokens
+from stockflow.llm.tokens import tokenizer_file
 from stockflow.session import scratch_path
 
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+END_ID = 2
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,3 +35,17 @@ def page_archive_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "page-archive")
     write_archive(_table(spark, folder, "pages"), path, min_revisit_bytes=100)
     return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    cache = scratch_path(spark, "token-counts")
+    counts = count_tokens(_table(spark, folder, "documents"), cache, tokenizer_file(BYTE_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as compressed files, read them back and list the documents."""
+    path = scratch_path(spark, "token-ids")
+    write_token_ids(_table(spark, folder, "documents"), path, tokenizer_file(WORD_TOKENIZER), END_ID)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
