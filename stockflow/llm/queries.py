@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.archive import read_archive, write_archive
 from stockflow.llm.grammar import read_token_ids, write_token_ids
+from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
+from stockflow.llm.packing import pack_documents
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.tokens import tokenizer_file
 from stockflow.session import scratch_path
@@ -49,3 +51,22 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     write_token_ids(_table(spark, folder, "documents"), path, tokenizer_file(WORD_TOKENIZER), END_ID)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into training sequences of 4096 tokens, related documents together."""
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID, window=4096)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language by a model that never saw the held-out quarter of documents."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    )
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return docs.withColumn("found", predicted_language(F.col("text"), model)).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
