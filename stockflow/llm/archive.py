@@ -65,11 +65,13 @@ def write_archive(
         F.octet_length("payload").cast("long").alias("payload_bytes"),
     )
     first = rows.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"))
-    is_first = rows["page_id"].eqNullSafe(first["first_id"])
+    # The id in a struct compares equal when it is null, so that one shuffle serves join and deduplication.
     (
-        rows.join(first, (rows["payload_digest"] == first["payload_digest"]) & is_first, "left_semi")
+        rows.withColumn("page", F.struct("page_id"))
+        .join(first.select("payload_digest", F.struct(F.col("first_id").alias("page_id")).alias("page")),
+              ["payload_digest", "page"], "left_semi")
+        .dropDuplicates(["payload_digest", "page"])
         .select("payload_digest", "payload")
-        .dropDuplicates(["payload_digest"])
         .write.parquet(f"{path}/payloads")
     )
     revisits = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
