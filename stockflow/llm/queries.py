@@ -12,6 +12,7 @@ from stockflow.llm.line_dedup import dedup_lines
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.tokens import tokenizer_file
+from stockflow.llm.vector_dedup import near_duplicate_vectors
 from stockflow.session import scratch_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -70,3 +71,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.withColumn("found", predicted_language(F.col("text"), model)).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of the same label whose cosine is at least 0.98."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.98)
