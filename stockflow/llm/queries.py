@@ -10,6 +10,7 @@ from stockflow.llm.grammar import read_token_ids, write_token_ids
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
 from stockflow.llm.packing import pack_documents
+from stockflow.llm.shingle_join import similar_documents
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.tokens import tokenizer_file
 from stockflow.llm.vector_dedup import near_duplicate_vectors
@@ -76,3 +77,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of the same label whose cosine is at least 0.98."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return similar_documents(_table(spark, folder, "documents"), percent=75, width=5)
