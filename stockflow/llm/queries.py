@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.archive import read_archive, write_archive
+from stockflow.llm.byte_pairs import decoded_bytes, encode_texts, read_ranks
 from stockflow.llm.grammar import read_token_ids, write_token_ids
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
@@ -18,6 +19,7 @@ from stockflow.llm.vector_dedup import near_duplicate_vectors
 from stockflow.session import scratch_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 
@@ -107,3 +109,14 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("text_spots"), F.col("edited_spots")).alias("near_edited"),
         likeness(F.col("text_spots"), F.col("next_text_spots")).alias("near_next"),
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte-pair ranks, decode the ids again and give digests of both."""
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    return encode_texts(_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
