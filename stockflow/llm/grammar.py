@@ -35,7 +35,7 @@ def _apart(at: np.ndarray) -> np.ndarray:
 
 
 def compress(
-    ids: np.ndarray, bounds: np.ndarray, rounds: int = 6, rules_per_round: int = 2048, min_count: int = 8
+    ids: np.ndarray, bounds: np.ndarray, rounds: int = 3, rules_per_round: int = 5000, min_count: int = 8
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Replace frequent pairs, round by round: (symbols, their bounds per document, rules, first new symbol).
 

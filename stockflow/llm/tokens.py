@@ -11,6 +11,7 @@ import os
 import re
 from hashlib import sha256
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -18,6 +19,11 @@ import numpy as np
 RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 SPACED_WORD = re.compile(rb"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 
+# Byte-level vocabularies write each byte as a visible character: printable Latin-1 characters stand for
+# themselves, the other bytes get the code points from 256 on, in order.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - VISIBLE))}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the environment's TOKENIZER_DIR."""
@@ -38,7 +44,7 @@ class WordTokenizer:
     met last is forgotten, since common words are met first.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000) -> None:
+    def __init__(self, path: str, max_words: int = 800_000) -> None:
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
         self.pieces = None
@@ -53,26 +59,52 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [str(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        # Tokenizers that drop white space see the same word with and without a blank before it.
-        self.drops_space = self._ids(["a"]) == self._ids([" a"])
+        self.special = [str(t.content).encode().lower() for t in self.library.get_added_tokens_decoder().values()]
+        # Tokenizers that drop white space and cut off punctuation see the same words however spaced.
+        apart = b"".join(self._ids(["a", "b", ",", "a", "."]))
+        self.drops_space = self._ids(["a b, a."])[0] == apart
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words not met before; a comma or full stop after a letter is looked up on its own."""
+        known = self.known
+        if not self.drops_space:
+            known.update(zip(words, self._ids([w.decode() for w in words]), strict=True))
+            return
+        ended = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
+        single = list({*words, *(w[:-1] for w in ended), b".", b","}.difference(known, ended))
+        # Normalised lower-case letters are never cut, so the merges alone give their ids.
+        merge, other = self.library.model.tokenize, []
+        for raw in single:
+            word = raw.decode()
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                found = merge(raw.decode("latin-1").translate(BYTE_CHARACTERS))
+                known[raw] = np.array([t.id for t in found], "<u4").tobytes()
+            else:
+                other.append(raw)
+        known.update(zip(other, self._ids([w.decode() for w in other]), strict=True))
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
+
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         if self.pieces is not None:
             return np.array(self.pieces.encode(text), "<u4").tobytes()
-        if RARE_SPACE.search(text) or any(s in text.lower() for s in self.special):
+        if not self.drops_space and RARE_SPACE.search(text):
             return self._ids([text])[0]
         raw = text.encode("utf-8", "replace")
-        words = raw.lower().split() if self.drops_space else SPACED_WORD.findall(raw)
+        lower = raw.lower()
+        if any(s in lower for s in self.special):
+            return self._ids([text])[0]
+        words = lower.split() if self.drops_space else SPACED_WORD.findall(raw)
         known = self.known
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
-        ids = b"".join(map(known.__getitem__, words))
+        ids = list(map(known.get, words))
+        if None in ids:
+            self._learn(list({w for w, found in zip(words, ids, strict=True) if found is None}))
+            ids = [known[w] if found is None else found for w, found in zip(words, ids, strict=True)]
+        ids = b"".join(ids)
         if len(known) > self.max_words:
             for word in list(islice(reversed(known), self.max_words // 2)):
                 del known[word]
