@@ -13,28 +13,13 @@ from stockflow.functions.text import clean_text
 RAW_TEXT = ("entity", "iso_code", "date", "indicator", "value")
 
 
-def spread(df: DataFrame, column: str) -> DataFrame:
-    """Spread an input read by fewer tasks than the session's parallelism.
-
-    A landed file written as one Parquet row group is scanned by one task,
-    and everything before the first shuffle would run there.  Inputs that
-    already arrive in enough splits, as large inputs do, are left alone.
-    Rows are hashed on ``column``, which should be close to unique.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hashing, because a round-robin repartition sorts every row first to stay deterministic on retry.
-    return df.repartition(target, column)
-
-
 def type_activity(raw: DataFrame) -> DataFrame:
     """Typed landed activity rows, one per input row; unparseable values become NULL.
 
     Text is cleaned in one projection and parsed in the next, so each
     column is trimmed once per row.
     """
-    cleaned = spread(raw, "row_id").select(
+    cleaned = raw.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("landing_file"),
         F.col("line_no").cast("bigint").alias("line_no"),

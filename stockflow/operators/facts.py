@@ -86,10 +86,10 @@ def activity_fact(
 ) -> DataFrame:
     """One row per pivoted observation with surrogate keys, denominator and derived rates.
 
-    The calendar and indicator dimensions are bounded (days of the covered
-    years; the label vocabulary) and are broadcast.  The location lookup and
-    the population snapshot grow with the feeds, so adaptive execution picks
-    their join strategy from measured sizes.  A code listed twice resolves to
+    The indicator dimension is bounded by the label vocabulary and is
+    broadcast.  The calendar follows the earliest and latest date, and the
+    location lookup and population snapshot grow with the feeds, so adaptive
+    execution picks their join strategy from measured sizes.  A code listed twice resolves to
     its smallest key, so the fact keeps one row per observation.
     """
     dates = dim_date.where(F.col("date_key") != C.UNKNOWN_KEY).select(
@@ -107,7 +107,7 @@ def activity_fact(
         "location_key", F.col("calendar_year").alias("_year"), "population"
     )
     keyed = (
-        pivoted.join(F.broadcast(dates), "event_date", "left")
+        pivoted.join(dates, "event_date", "left")
         .join(F.broadcast(indicators), "base_indicator_code", "left")
         .join(locations, "source_location_code", "left")
     )

@@ -79,12 +79,12 @@ def unknown_labels(df: DataFrame, label: str = "source_indicator_label") -> Data
     return decompose_labels(df, label).where(F.col("base_indicator_code").isNull()).select(label)
 
 
-def require_known_labels(df: DataFrame, label: str = "source_indicator_label", shown: int = 20) -> None:
-    """Fail, naming the labels, when any label lies outside the vocabulary.
+def require_known_labels(df: DataFrame, label: str = "source_indicator_label") -> None:
+    """Fail, naming every one of them, when labels lie outside the vocabulary.
 
     Validation is an explicit action on the distinct unmatched labels, so it
     cannot be pruned away by the optimizer.
     """
-    bad = [r[0] for r in unknown_labels(df, label).limit(shown).collect()]
+    bad = [r[0] for r in unknown_labels(df, label).collect()]
     if bad:
         raise UnknownLabelError(f"labels outside the vocabulary: {sorted(bad, key=str)}")

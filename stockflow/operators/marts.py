@@ -3,19 +3,17 @@
 Each aggregates on surrogate keys first and adds dimension attributes to the
 much smaller result.  All aggregates are partial (map-side) aggregates, so
 the Unknown location, which collects every unmatched code, never lands whole
-on one task; exact medians use the distributed sort of
-:mod:`stockflow.operators.quantiles`.
+on one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import config as C
-from stockflow.operators.quantiles import approx_group_medians, group_medians
 
 SERIES = ("location_key", "indicator_key")
 
@@ -33,7 +31,7 @@ def monthly_rollup(
     )
     monthly = (
         fact.where(F.col("date_key") != C.UNKNOWN_KEY)
-        .join(F.broadcast(calendar), "date_key")
+        .join(calendar, "date_key")
         .groupBy(*SERIES, "year_month", "month_start_date", "calendar_year")
         .agg(
             F.count(F.lit(1)).alias("days_observed"),
@@ -206,64 +204,45 @@ def coverage_grades(
     )
 
 
-MedianFn = Callable[..., DataFrame]
-
-
 def rate_reconciliation(
     fact: DataFrame,
     dim_location: DataFrame,
     dim_indicator: DataFrame,
     rules: C.AgreementRules = C.AgreementRules(),
-    medians: MedianFn = group_medians,
+    median: Callable[[Column], Column] = F.median,
 ) -> DataFrame:
     """Published against derived rates per series, graded by the absolute median variance.
 
-    The three medians are computed in one pass: the measures are stacked
-    into (series, measure, value) rows and ranked together.
+    One aggregate per series.  A compared row needs a population, which the
+    Unknown location never has, so a group holds at most one row per day.
     """
-    compared = fact.where(
-        F.col("rate_variance_pct").isNotNull() & (F.col("reported_per_million") > 0)
-    ).select(
-        *SERIES,
-        F.col("rate_variance_pct").alias("v"),
-        (F.col("reported_value") / (F.col("reported_per_million") / F.lit(1e6))).alias("implied"),
-        F.col("population").cast("double").alias("pop"),
-    )
     tol = F.lit(rules.tolerance)
-    stats = compared.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("rows_compared"),
-        F.avg("v").alias("mean_variance_pct"),
-        F.min("v").alias("min_variance_pct"),
-        F.max("v").alias("max_variance_pct"),
-        F.max(F.abs("v")).alias("max_abs_variance_pct"),
-        F.count_if(F.abs("v") > tol).alias("rows_over_5pct"),
-        F.count_if(F.abs("v") <= tol).alias("_within"),
-    )
-    stacked = compared.select(
-        *SERIES,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("m"), F.col("v").alias("x")),
-                F.struct(F.lit(1).alias("m"), F.col("implied").alias("x")),
-                F.struct(F.lit(2).alias("m"), F.col("pop").alias("x")),
-            )
-        ).alias("_s"),
-    ).select(*SERIES, F.col("_s.m").alias("_measure"), F.col("_s.x").alias("_x"))
-    med = medians(stacked, [*SERIES, "_measure"], "_x", "_median")
-
-    def pick(measure: int):
-        return F.max(F.when(F.col("_measure") == measure, F.col("_median")))
-
-    med = med.groupBy(*SERIES).agg(
-        pick(0).alias("median_variance_pct"),
-        F.round(pick(1), 0).alias("publisher_implied_population"),
-        F.round(pick(2), 0).alias("reference_population"),
+    stats = (
+        fact.where(F.col("rate_variance_pct").isNotNull() & (F.col("reported_per_million") > 0))
+        .select(
+            *SERIES,
+            F.col("rate_variance_pct").alias("v"),
+            (F.col("reported_value") / (F.col("reported_per_million") / F.lit(1e6))).alias("implied"),
+            F.col("population").cast("double").alias("pop"),
+        )
+        .groupBy(*SERIES)
+        .agg(
+            F.count(F.lit(1)).alias("rows_compared"),
+            F.avg("v").alias("mean_variance_pct"),
+            F.min("v").alias("min_variance_pct"),
+            F.max("v").alias("max_variance_pct"),
+            F.max(F.abs("v")).alias("max_abs_variance_pct"),
+            F.count_if(F.abs("v") > tol).alias("rows_over_5pct"),
+            F.count_if(F.abs("v") <= tol).alias("_within"),
+            median(F.col("v")).alias("median_variance_pct"),
+            F.round(median(F.col("implied")), 0).alias("publisher_implied_population"),
+            F.round(median(F.col("pop")), 0).alias("reference_population"),
+        )
     )
     locations = dim_location.select("location_key", "location_name", "source_location_code", "region")
     indicators = dim_indicator.select("indicator_key", "indicator_code", "indicator_name")
     joined = (
-        stats.join(med, list(SERIES), "left")
-        .join(locations, "location_key")
+        stats.join(locations, "location_key")
         .join(F.broadcast(indicators), "indicator_key")
     )
     gap = F.abs(F.col("median_variance_pct"))
@@ -303,10 +282,10 @@ def approx_rate_reconciliation(
 ) -> DataFrame:
     """:func:`rate_reconciliation` with sketch medians (rank error at most 1 / accuracy)."""
 
-    def sketch(df, keys, value, name):
-        return approx_group_medians(df, keys, value, name, accuracy)
+    def sketch(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5, accuracy)
 
-    return rate_reconciliation(fact, dim_location, dim_indicator, rules, medians=sketch)
+    return rate_reconciliation(fact, dim_location, dim_indicator, rules, median=sketch)
 
 
 def series_date_gaps(fact: DataFrame, step: int = 1) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import config as C
-from stockflow.operators.quantiles import approx_group_medians
 
 
 def _score(value: Column, median: Column, mad: Column, consistency: float) -> Column:
@@ -53,40 +52,42 @@ def mad_outliers(
     )
 
 
-def _sketch_mad_scores(df: DataFrame, value: str, keys: list[str], consistency: float, accuracy: int) -> DataFrame:
-    medians = approx_group_medians(df, keys, value, "series_median", accuracy)
-    with_median = df.join(medians, keys, "left")
-    deviations = with_median.withColumn("_dev", F.abs(F.col(value) - F.col("series_median")))
-    mads = approx_group_medians(deviations, keys, "_dev", "mad", accuracy)
-    return (
-        deviations.join(mads, keys, "left")
-        .drop("_dev")
-        .withColumn("score", _score(F.col(value), F.col("series_median"), F.col("mad"), consistency))
-    )
-
-
 def approx_mad_scores(
     df: DataFrame,
     value: str,
     keys: Sequence[str],
     consistency: float = C.MAD_CONSISTENCY,
     accuracy: int = 10_000,
-    exact_up_to: int = 100_000,
 ) -> DataFrame:
-    """As :func:`mad_scores`, with sketch medians for series longer than ``exact_up_to`` rows.
-
-    Series up to that length are scored exactly over a window (one task holds
-    at most ``exact_up_to`` rows).  Longer series use two grouped
-    ``percentile_approx`` passes joined back on the series key; sketches
-    merge across tasks, and adaptive execution splits a skewed join key.
-    A sketch median on a short series can be one middle value instead of
-    their mean, which is why short series stay exact.
+    """As :func:`mad_scores`, with medians from mergeable sketches, for series of any length.
+
+    The reported median is an input value and the reported MAD one of the
+    deviations from it, each within ``1 / accuracy`` of the middle rank;
+    ``score`` uses them.  An even number of values has two middle ones, and
+    the exact median is their mean: ``middle_score`` uses such means, so that
+    it decides like the exact score on short series too.
     """
     keys = list(keys)
-    lengths = df.groupBy(*keys).agg(F.count(value).alias("_n"))
-    sized = df.join(lengths, keys, "left")
-    short = sized.where(F.col("_n") <= exact_up_to).drop("_n")
-    long = sized.where(F.col("_n") > exact_up_to).drop("_n")
-    return mad_scores(short, value, keys, consistency).unionByName(
-        _sketch_mad_scores(long, value, keys, consistency, accuracy)
+
+    def middles(column: str, name: str) -> list[Column]:
+        """The lower and the upper middle value; the sketch of the negated values gives the upper one."""
+        lower = F.percentile_approx(F.col(column), 0.5, accuracy)
+        upper = -F.percentile_approx(-F.col(column), 0.5, accuracy)
+        return [lower.alias(name), ((lower + upper) / 2).alias(f"_middle_{name}")]
+
+    medians = df.groupBy(*keys).agg(*middles(value, "series_median"))
+    deviations = df.join(medians, keys, "left").withColumns(
+        {
+            "_deviation": F.abs(F.col(value) - F.col("series_median")),
+            "_middle_deviation": F.abs(F.col(value) - F.col("_middle_series_median")),
+        }
     )
+    reported, _ = middles("_deviation", "mad")
+    _, middle = middles("_middle_deviation", "mad")
+    scored = deviations.join(deviations.groupBy(*keys).agg(reported, middle), keys, "left")
+    return scored.withColumns(
+        {
+            "score": _score(F.col(value), F.col("series_median"), F.col("mad"), consistency),
+            "middle_score": _score(F.col(value), F.col("_middle_series_median"), F.col("_middle_mad"), consistency),
+        }
+    ).drop("_deviation", "_middle_deviation", "_middle_series_median", "_middle_mad")

@@ -14,6 +14,7 @@ nobody points at, and the pointer row is appended by one committed job.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from stockflow.config import SuiteSettings
 from stockflow.plans.suite import declared_suite, run_suite, suite_summary
 from stockflow.plans.warehouse import MODELS, Warehouse
 from stockflow.sources.history import append_new_runs, read_history
+from stockflow.sources.versions import current_table
 
 POINTER_SCHEMA = T.StructType(
     [
@@ -71,7 +73,7 @@ class Publication:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError("nothing has been published yet")
-        return self.spark.read.parquet(f"{self.version_path(version)}/{model}")
+        return current_table(self.spark, f"{self.version_path(version)}/{model}")
 
 
 @dataclass(frozen=True)
@@ -112,11 +114,14 @@ def gated_publish(
 ) -> tuple[Verdict, Warehouse]:
     """Build a candidate version, run the suite on it, append the results, publish if nothing blocks.
 
+    All source contracts are checked before anything is staged.
+
     ``suite`` defaults to the declared suite for ``settings``.
     """
     publication = Publication(spark, root)
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     candidate = Warehouse(spark, landed_dir, work_dir=publication.version_path(version), built_at=built_at)
+    candidate.stage()
     tables = candidate.build_all()
     checks = declared_suite(settings) if suite is None else suite
     results = run_suite(spark, tables, checks, full_volume=settings.full_volume)
@@ -150,9 +155,14 @@ def model_row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return spark.createDataFrame(counts.collect(), ROW_COUNT_SCHEMA)
 
 
-def transform(spark: SparkSession, landed_dir: str, work_dir: str) -> DataFrame:
-    """Build every model into ``work_dir`` (replacing earlier ones) with no gate; report row counts."""
-    warehouse = Warehouse(spark, landed_dir, work_dir=work_dir)
+def transform(spark: SparkSession, landed_dir: str, staged_dir: str, work_dir: str) -> DataFrame:
+    """Build every model from the staged tables under ``staged_dir``, with no gate; report row counts.
+
+    Models go to ``work_dir``, where each replaces its earlier version as a whole.  A missing staged
+    table fails the job before any model is built.  Only the manifest is read from ``landed_dir``.
+    """
+    warehouse = Warehouse(spark, landed_dir, work_dir=work_dir, staged_dir=staged_dir)
+    warehouse.staged_tables()
     warehouse.build_all()
     return model_row_counts(spark, warehouse)
 
@@ -163,3 +173,17 @@ def full_build(
     """Stage, model, audit and publish; report each model's row count in the candidate version."""
     verdict, candidate = gated_publish(spark, landed_dir, root, settings)
     return verdict, model_row_counts(spark, candidate)
+
+
+def run_full_build(
+    spark: SparkSession, landed_dir: str, root: str, settings: SuiteSettings = SuiteSettings()
+) -> int:
+    """The exit code of a scheduled full build: 0 published, 1 blocked by a check, 2 stopped by an error."""
+    try:
+        verdict, counts = full_build(spark, landed_dir, root, settings)
+    except Exception:
+        logging.getLogger(__name__).exception("the build stopped")
+        return 2
+    for row in counts.collect():
+        logging.getLogger(__name__).info("%s: %d rows", row["model"], row["row_count"])
+    return verdict.exit_code

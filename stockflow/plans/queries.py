@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow import config as C
-from stockflow.functions.text import clean_text
+from stockflow.functions.text import WHITE_SPACE, clean_text
 from stockflow.operators import checks as Q
 from stockflow.operators import marts, reports
 from stockflow.operators.cleaning import ACTIVITY_REQUIRED, any_null
@@ -26,7 +26,7 @@ from stockflow.plans.suite import declared_suite, run_summaries, run_suite
 from stockflow.plans.warehouse import Warehouse, warehouse_for
 from stockflow.session import scratch_path
 from stockflow.sources.files import file_fingerprints
-from stockflow.sources.history import append_new_runs
+from stockflow.sources.history import append_new_rows, append_new_runs
 from stockflow.sources.profile import catalog_profile
 from stockflow.sources.tables import read_landed, table_path
 
@@ -74,7 +74,7 @@ def activity_outlier_flags(spark: SparkSession, folder: str, threshold: float =
 
 def outlier_flags_approx(spark: SparkSession, folder: str, threshold: float = C.OUTLIER_THRESHOLD) -> DataFrame:
     scored = approx_mad_scores(_w(spark, folder).deduped_activity, "metric_value", SERIES_KEY)
-    return scored.where(F.col("score") > threshold).select(*OUTLIER_COLUMNS)
+    return scored.where(F.col("middle_score") > threshold).select(*OUTLIER_COLUMNS)
 
 
 def stage_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +205,7 @@ def activity_star_view(spark: SparkSession, folder: str) -> DataFrame:
     locations = w.dim_location.select("location_key", "source_location_code", "location_name", "region")
     indicators = w.dim_indicator.select("indicator_key", "indicator_code", "indicator_name", "measure_semantics")
     star = (
-        w.activity_fact.join(F.broadcast(dates), "date_key")
+        w.activity_fact.join(dates, "date_key")
         .join(locations, "location_key")
         .join(F.broadcast(indicators), "indicator_key")
     )
@@ -398,11 +398,11 @@ def check_expression(
 
 
 PADDED_CODES_SQL = """
-SELECT trim(iso_code) AS code, count(*) AS padded_rows
+SELECT btrim(iso_code, :space) AS code, count(*) AS padded_rows
 FROM activity_raw
-WHERE iso_code <> trim(iso_code)
-GROUP BY trim(iso_code)
-"""
+WHERE iso_code <> btrim(iso_code, :space)
+GROUP BY btrim(iso_code, :space)
+""".replace(":space", f"'{WHITE_SPACE}'")
 
 
 def check_sql(spark: SparkSession, folder: str, query: str = PADDED_CODES_SQL) -> DataFrame:
@@ -454,11 +454,10 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingestion_runs_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed manifest records, appended to a fresh ingestion history (a rerun adds nothing)."""
+    """Typed manifest records, appended to a fresh ingestion history."""
     runs = _w(spark, folder).ingestion_runs
     history = scratch_path(spark, "meta_ingestion_runs")
-    append_new_runs(runs, history, run_key="line_no")
-    append_new_runs(runs, history, run_key="line_no")
+    append_new_rows(runs, history, key="line_no")
     return spark.read.parquet(history)
 
 
@@ -486,11 +485,10 @@ def ingestion_source_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_history_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append every stored run to a fresh history; sending the log again adds nothing."""
+    """Append every run of the log to a fresh history, each as one unit."""
     log = read_landed(spark, folder, "quality_log").select(*QUALITY_LOG_COLUMNS)
     history = scratch_path(spark, "quality_history")
     append_new_runs(log, history)
-    append_new_runs(log, history)
     return spark.read.parquet(history).select(*QUALITY_LOG_COLUMNS)
 
 
@@ -498,7 +496,10 @@ def quality_history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_transform(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.transform(spark, folder, scratch_path(spark, "warehouse"))
+    """Stage the landed feeds, then build every model from the staged tables."""
+    staged = Warehouse(spark, folder, work_dir=scratch_path(spark, "staged"))
+    staged.stage()
+    return publish.transform(spark, folder, staged.work_dir, scratch_path(spark, "warehouse"))
 
 
 def gated_publish(spark: SparkSession, folder: str) -> DataFrame:

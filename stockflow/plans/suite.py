@@ -194,7 +194,7 @@ def run_suite(
             failing = fused[check.name] if check.name in fused else check.violations(tables).count()
             status, message = ("pass", "") if failing == 0 else ("fail", f"{failing} failing rows")
         except Exception as exc:
-            failing, status, message = -1, "error", f"{type(exc).__name__}: {exc}"[:2000]
+            failing, status, message = -1, "error", f"{type(exc).__name__}: {exc}"
         took = fused_share if check.name in fused else time.perf_counter() - start
         rows.append(
             (run_id, at, check.name, check.model, check.test_type, check.severity or "error",

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from stockflow import config as C
 from stockflow.operators import dimensions, facts, marts
 from stockflow.operators.cleaning import dedupe_activity
+from stockflow.operators.headers import require_contract
 from stockflow.plans import staging
 from stockflow.session import scratch_path
 from stockflow.sources.manifest import ingestion_runs
-from stockflow.sources.tables import read_landed
+from stockflow.sources.files import changed_files
+from stockflow.sources.tables import read_landed, table_path
+from stockflow.sources.versions import current_table, replace_table
+
+SOURCES = {c.table_name: c for c in (C.ACTIVITY, C.COUNTRIES, C.POPULATION, C.OVERRIDES)}
 
 # Models of the warehouse, in dependency order, with the attribute holding each.
 MODELS = (
@@ -52,12 +57,14 @@ class Warehouse:
         built_at: dt.datetime | None = None,
         outlier_threshold: float = C.OUTLIER_THRESHOLD,
         staged_activity: DataFrame | None = None,
+        staged_dir: str | None = None,
     ):
         self.spark = spark
         self.landed_dir = landed_dir
         self.work_dir = (work_dir or scratch_path(spark, "warehouse")).rstrip("/")
         self.built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.outlier_threshold = outlier_threshold
+        self.staged_dir = staged_dir.rstrip("/") if staged_dir else None
         self._written: dict[str, DataFrame] = {}
         if staged_activity is not None:
             # Staged elsewhere (for example incrementally); the models build on it as given.
@@ -67,16 +74,32 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
-    def _write(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def _write(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         if name not in self._written:
-            df = build()
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(self.path(name))
-            self._written[name] = self.spark.read.parquet(self.path(name))
+            self._written[name] = replace_table(build(), self.path(name), partition_by, check)
         return self._written[name]
 
+    def _stage(self, name: str, build: Callable[[], DataFrame], check=None) -> DataFrame:
+        """A staged table: read from ``staged_dir`` when that is given, else built."""
+        if self.staged_dir is not None:
+            return current_table(self.spark, f"{self.staged_dir}/{name}")
+        return self._write(name, build, check=check)
+
+    def stage(self) -> None:
+        """Check every source contract, then build all staged tables."""
+        for table, contract in SOURCES.items():
+            require_contract(self.landed(table), contract)
+        self.staged_tables()
+
+    def staged_tables(self) -> list[DataFrame]:
+        return [self.geography, self.overrides, self.population, self.staged_activity]
+
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.landed_dir, name)
 
@@ -91,15 +114,13 @@ class Warehouse:
 
         Labels are validated on the written table (one column, distinct), so
         the landed feed is typed and deduplicated only once; an unknown label
-        fails the build before any model reads the table.
+        rejects the new table and leaves the earlier one in force.
         """
         def build():
             deduped = dedupe_activity(self.typed_activity)
             return staging.flag_activity(deduped, self.outlier_threshold, keep=("row_id",))
 
-        written = self._write("staged_activity", build)
-        staging.require_known_labels(written)
-        return written
+        return self._stage("staged_activity", build, staging.require_known_labels)
 
     @cached_property
     def deduped_activity(self) -> DataFrame:
@@ -113,11 +134,11 @@ class Warehouse:
 
     @cached_property
     def geography(self) -> DataFrame:
-        return self._write("staged_geography", lambda: staging.stage_geography(self.landed("country_codes")))
+        return self._stage("staged_geography", lambda: staging.stage_geography(self.landed("country_codes")))
 
     @cached_property
     def overrides(self) -> DataFrame:
-        return self._write("staged_overrides", lambda: staging.stage_overrides(self.landed("location_overrides")))
+        return self._stage("staged_overrides", lambda: staging.stage_overrides(self.landed("location_overrides")))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -125,7 +146,7 @@ class Warehouse:
             staged = staging.stage_population(self.landed("population_raw"), self.geography)
             return staging.sorted_by_key(staged, staging.POPULATION_KEY)
 
-        return self._write("staged_population", build)
+        return self._stage("staged_population", build)
 
     @property
     def valid_activity(self) -> DataFrame:
@@ -222,12 +243,13 @@ class Warehouse:
         return {name: getattr(self, attr) for name, attr in MODELS}
 
 
-_OPEN: dict[tuple[int, str], Warehouse] = {}
+_OPEN: dict[tuple[str, str], tuple[object, Warehouse]] = {}
 
 
 def warehouse_for(spark: SparkSession, landed_dir: str) -> Warehouse:
-    """The session's warehouse over ``landed_dir``, built once and shared by the queries."""
-    key = (id(spark), landed_dir.rstrip("/"))
-    if key not in _OPEN:
-        _OPEN[key] = Warehouse(spark, landed_dir)
-    return _OPEN[key]
+    """The application's warehouse over ``landed_dir``, shared by the queries until a landed file changes."""
+    key = (spark.sparkContext.applicationId, landed_dir.rstrip("/"))
+    landed = [changed_files(spark, table_path(landed_dir, name)) for name in C.LANDED_TABLES]
+    if key not in _OPEN or _OPEN[key][0] != landed:
+        _OPEN[key] = landed, Warehouse(spark, landed_dir)
+    return _OPEN[key][1]

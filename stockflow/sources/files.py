@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,24 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return found
 
 
+def changed_files(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, total length and latest modification time of the files below ``path``: differs when they change."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = (0, 0, 0)
+    files = fs.listFiles(root, True) if fs.exists(root) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found = found[0] + 1, found[1] + status.getLen(), max(found[2], status.getModificationTime())
+    return found
+
+
 def _arrow_uri(path: str) -> str:
-    return "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file:///") else path
+    """The Hadoop path as Arrow spells it: ``s3`` instead of ``s3a``, special characters escaped."""
+    scheme, _, rest = path.partition(":")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return f"{scheme}:{'' if rest.startswith('//') else '//'}{quote(rest)}"
 
 
 def _digests(batches):

@@ -19,6 +19,7 @@ MANIFEST_FIELDS = (
     ("duration_seconds", "double"),
     ("from_cache", "boolean"),
 )
+LINES_PER_BLOCK = 100_000
 RUN_COLUMNS = ("line_no", *[name for name, _ in MANIFEST_FIELDS], "content_changed")
 
 
@@ -35,7 +36,12 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     Blank, truncated and other unparseable lines are skipped; unknown fields
     are ignored; a line stored twice gives two records.
     """
-    parsed = lines.select(F.col("line_no").cast("bigint").alias("line_no"), F.try_parse_json("line").alias("_v"))
+    # The parser stops after the first value of a text. As an element of an array that goes on after
+    # it, a line only parses when nothing follows its value.
+    listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(",0]")))
+    parsed = lines.select(F.col("line_no").cast("bigint").alias("line_no"), listed.alias("_list"))
+    single = F.try_variant_get("_list", "$[2]", "variant").isNull() & F.try_variant_get("_list", "$[1]", "variant").isNotNull()
+    parsed = parsed.where(single).withColumn("_v", F.try_variant_get("_list", "$[0]", "variant"))
     objects = parsed.where(F.schema_of_variant("_v").startswith("OBJECT"))
     return objects.select("line_no", *[_field(F.col("_v"), n, t).alias(n) for n, t in MANIFEST_FIELDS])
 
@@ -44,11 +50,22 @@ def mark_content_changes(records: DataFrame) -> DataFrame:
     """``content_changed``: the checksum differs from the same source's previous record.
 
     A first record counts as changed, and a NULL checksum on either side
-    counts as different.  The window holds one source's fetch log, which
-    grows with the fetch schedule rather than with the data volume.
+    counts as different.  A few sources share the whole log, so it is cut into
+    blocks of lines: records are compared within their block, and a block's
+    first record with the last one of the source's block before.
     """
-    previous = F.lag("sha256").over(Window.partitionBy("source_name").orderBy("line_no"))
-    first = F.row_number().over(Window.partitionBy("source_name").orderBy("line_no")) == 1
+    blocks = records.withColumn("_block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    last = blocks.groupBy("source_name", "_block").agg(F.max_by(F.struct("sha256"), "line_no").alias("_last"))
+    before = last.select(
+        F.col("source_name").alias("_source"),
+        F.col("_block").alias("_at"),
+        F.lag("_last").over(Window.partitionBy("source_name").orderBy("_block")).alias("_before"),
+    )
+    within = Window.partitionBy("source_name", "_block").orderBy("line_no")
+    known = F.coalesce(F.lag(F.struct("sha256")).over(within), F.col("_before"))
+    records = blocks.join(before, F.col("source_name").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_at")))
+    records = records.withColumn("_known", known)
+    first, previous = F.col("_known").isNull(), F.col("_known.sha256")
     same = F.col("sha256").isNotNull() & previous.isNotNull() & (F.col("sha256") == previous)
     return records.withColumn("content_changed", first | ~same).select(*RUN_COLUMNS)
 

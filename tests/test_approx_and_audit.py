@@ -4,6 +4,7 @@ import bisect
 
 import pytest
 
+from stockflow.operators.outliers import approx_mad_scores
 from stockflow.plans import queries as q
 
 
@@ -61,14 +62,12 @@ def test_stage_audit_adds_up(spark, folders, folder):
     assert rows["hospital_activity"]["rows_out"] == staged.count()
 
 
-def test_sketch_path_for_long_series(spark):
-    import random
-
-    from stockflow.operators.outliers import approx_mad_scores
-
-    rng = random.Random(11)
-    rows = [("long", float(rng.gauss(100, 5))) for _ in range(4000)] + [("long", 1000.0), ("short", 1.0), ("short", 2.0)]
+def test_sketch_medians_are_input_values(spark):
+    """Series of an even length too: the median is one of the two middle values, not their mean."""
+    rows = [("even", v) for v in (1.0, 2.0, 4.0, 9.0)] + [("pair", v) for v in (5.0, 8.0)] + [("one", 3.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {(r["k"], r["v"]): r["score"] for r in approx_mad_scores(df, "v", ["k"], exact_up_to=100).collect()}
-    assert got[("long", 1000.0)] > 100
-    assert got[("short", 1.0)] == pytest.approx(0.6745)
+    got = {(r["k"], r["series_median"], r["mad"]) for r in approx_mad_scores(df, "v", ["k"]).collect()}
+    assert len(got) == 3
+    for k, median, mad in got:
+        values = [v for name, v in rows if name == k]
+        assert median in values and mad in [abs(v - median) for v in values]

@@ -162,3 +162,10 @@ def test_contract(spark):
     full = spark.createDataFrame([("a",) * 5], "entity string, iso_code string, date string, indicator string, value string")
     with pytest.raises(ContractError, match="at least 500"):
         require_contract(full, ACTIVITY)
+
+
+def test_every_unknown_label_is_named(spark):
+    labels = [f"Daily visitors to ward {k:02d}" for k in range(25)]
+    with pytest.raises(UnknownLabelError) as failure:
+        require_known_labels(spark.createDataFrame([(x,) for x in labels], "source_indicator_label string"))
+    assert all(x in str(failure.value) for x in labels)

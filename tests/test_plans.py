@@ -1,5 +1,7 @@
 """Physical-plan properties of the core jobs."""
 
+import re
+
 import pytest
 
 from stockflow.operators import facts, marts
@@ -60,25 +62,18 @@ def test_bounded_dimensions_are_broadcast(spark, w):
 
 def test_filters_and_columns_reach_the_scan(spark, w):
     plan = plan_of(w.valid_activity.select("source_location_code", "metric_value"))
-    assert "PushedFilters: [IsNotNull(metric_value)" in plan or "IsNotNull(metric_value)" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(metric_value\)", plan)
     assert "ReadSchema: struct<source_location_code:string,metric_value:double,is_negative_value:boolean>" in plan
 
 
 def test_staging_shuffles_twice(spark, folders):
-    """Deduplication and the range partitioning are the only shuffles of staging.
-
-    The small landed file is read by one task, so it is also spread on the
-    row id before typing; larger inputs skip that exchange.
-    """
+    """Deduplication and the range partitioning are the only shuffles of staging."""
     raw = read_landed(spark, folders["small"], "activity_raw")
     plan = plan_of(staging.flag_activity(dedupe_activity(staging.typed_activity(raw))))
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
-    spread = [line for line in exchanges if "hashpartitioning(row_id" in line]
     hashed = [line for line in exchanges if "hashpartitioning(source_location_code" in line]
     ranged = [line for line in exchanges if "rangepartitioning(source_location_code" in line]
-    narrow = raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert (len(spread), len(hashed), len(ranged)) == (int(narrow), 1, 1)
-    assert len(exchanges) == len(spread) + len(hashed) + len(ranged)
+    assert (len(hashed), len(ranged), len(exchanges)) == (1, 1, 2)
 
 
 def test_typing_is_not_repeated_in_a_filter(spark, folders):

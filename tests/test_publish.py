@@ -2,11 +2,15 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import checks as Q
-from stockflow.plans.publish import Publication, gated_publish, transform
+from stockflow.plans.publish import Publication, gated_publish, run_full_build, transform
 from stockflow.plans.suite import Check
+from stockflow.plans.warehouse import Warehouse
+from stockflow.sources.history import append_new_runs, read_history
+from stockflow.sources.versions import current_table, replace_table
 
 
 def test_publish_then_block(spark, folders):
@@ -33,9 +37,44 @@ def test_publish_then_block(spark, folders):
     assert history.select(F.count_distinct("run_id")).first()[0] == 2
 
 
-def test_transform_twice_gives_same_models(spark, folders):
-    a = transform(spark, folders["small"], tempfile.mkdtemp(prefix="wh-") + "/a")
-    b = transform(spark, folders["small"], tempfile.mkdtemp(prefix="wh-") + "/b")
-    assert sorted(a.collect()) == sorted(b.collect())
-    counts = dict(a.collect())
+def test_transform_starts_from_staged_tables(spark, folders):
+    root = tempfile.mkdtemp(prefix="transform-")
+    with pytest.raises(FileNotFoundError):
+        transform(spark, folders["small"], f"{root}/staged", f"{root}/models")
+    Warehouse(spark, folders["small"], work_dir=f"{root}/staged").stage()
+    first = transform(spark, folders["small"], f"{root}/staged", f"{root}/models")
+    again = transform(spark, folders["small"], f"{root}/staged", f"{root}/models")
+    assert sorted(first.collect()) == sorted(again.collect())
+    counts = dict(first.collect())
     assert counts["dim_indicator"] == 5 and counts["fct_hospital_activity"] > 0
+
+
+def test_exit_code_of_a_stopped_build(spark):
+    root = tempfile.mkdtemp(prefix="stopped-")
+    assert run_full_build(spark, f"{root}/nothing-landed", f"{root}/published") == 2
+
+
+def test_rejected_table_leaves_the_earlier_one(spark):
+    path = tempfile.mkdtemp(prefix="versions-") + "/table"
+    replace_table(spark.range(3), path)
+
+    def reject(df):
+        raise ValueError("rejected")
+
+    with pytest.raises(ValueError, match="rejected"):
+        replace_table(spark.range(9), path, check=reject)
+    assert current_table(spark, path).count() == 3
+    replace_table(spark.range(5), path)
+    assert current_table(spark, path).count() == 5
+
+
+def test_history_completes_after_a_stopped_append(spark):
+    """A stop between two files leaves whole runs only; sending all again adds what is missing."""
+    path = tempfile.mkdtemp(prefix="history-") + "/runs"
+    runs = spark.createDataFrame([(f"run {k % 3}", k) for k in range(12)] + [(None, 12)], "run_id string, n long")
+    assert append_new_runs(runs.where("run_id = 'run 1'"), path) == 4
+    assert append_new_runs(runs, path) == 9
+    assert append_new_runs(runs, path) == 0
+    stored = read_history(spark, path)
+    assert stored.columns == runs.columns
+    assert sorted(stored.collect(), key=str) == sorted(runs.collect(), key=str)

@@ -3,38 +3,19 @@
 import random
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.outliers import approx_mad_scores, mad_outliers
-from stockflow.operators.quantiles import group_medians
 from stockflow.operators.ranking import dense_keys, global_positions
 
 
 def test_outlier_rule(spark):
-    rows = [("a", v) for v in (10, 11, 12, 11, 10, 12, 11, 10, 12, 9000)]
-    rows += [("b", v) for v in (1050, 1049, 1051, 1050, 1052)]
-    rows += [("flat", 5) for _ in range(6)]
-    df = spark.createDataFrame(rows, "group string, value long").withColumn("value", F.col("value").cast("double"))
-    flagged = mad_outliers(df, "value", ["group"]).where("is_statistical_outlier").collect()
-    assert [(r["group"], r["value"]) for r in flagged] == [("a", 9000.0)]
-
-
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_group_medians_match_brute_force(spark, partitions):
-    rng = random.Random(7)
-    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3001)]  # one group holds most rows
-    rows += [(f"g{i}", float(rng.gauss(0, 10))) for i in range(40) for _ in range(rng.randint(1, 9))]
-    rows += [("nulls", None), ("nulls", None), ("even", 1.0), ("even", 4.0)]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
-    got = {r["k"]: r["median"] for r in group_medians(df, ["k"], "v").collect()}
-    expected = {}
-    for k, v in rows:
-        if v is not None:
-            expected.setdefault(k, []).append(v)
-    assert set(got) == set(expected)
-    for k, vs in expected.items():
-        assert got[k] == pytest.approx(statistics.median(vs))
+    """By hand: median 23, absolute deviations 3 2 1 0 1 2 3 57, so MAD 2 and a score of 19.2 for 80."""
+    rows = [("wards", v) for v in (20.0, 21.0, 22.0, 23.0, 23.0, 24.0, 25.0, 26.0, 80.0)]
+    rows += [("constant", 7.0)] * 4 + [("nearly constant", v) for v in (7.0, 7.0, 7.0, 900.0)]
+    df = spark.createDataFrame(rows, "series string, value double")
+    flagged = mad_outliers(df, "value", ["series"]).where("is_statistical_outlier").collect()
+    assert [(r["series"], r["value"]) for r in flagged] == [("wards", 80.0)]
 
 
 def test_approx_scores_within_margin(spark):

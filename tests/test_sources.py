@@ -28,6 +28,9 @@ def test_manifest_skips_corrupt_lines_and_flags_changes(spark):
         (2, '{"run_id": "r1", "source_'),  # truncated
         (3, ""),
         (4, "[1, 2]"),
+        (4, _record(4, "a", "s9")[1] + " trailing"),
+        (4, _record(4, "a", "s9")[1] * 2),  # two records run together
+        (4, ", ".join([_record(4, "a", "s9")[1]] * 2)),
         _record(5, "a", "s1"),  # same payload: unchanged
         _record(6, "b", "t1"),
         _record(7, "a", "s2"),
