@@ -12,7 +12,7 @@ from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.shingle_join import similar_documents
-from stockflow.llm.spot_signatures import fingerprint_text, likeness, spot_signatures, with_next_text
+from stockflow.llm.spot_signatures import fingerprint_text, likeness, spot_signatures, with_next_document
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.tokens import tokenizer_file
 from stockflow.llm.vector_dedup import near_duplicate_vectors
@@ -91,23 +91,25 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, an edited copy whose last quarter comes from the next one, and compare."""
     n_chars = F.char_length("text")
     quarter = F.floor(n_chars / 4).cast("int")
-    pairs = with_next_text(_table(spark, folder, "documents")).withColumn(
+    pairs = with_next_document(_table(spark, folder, "documents")).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.substring("next_text", F.lit(1), quarter))
     )
     found = pairs.select(
         "doc_id",
         n_chars.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        *(spot_signatures(F.col(c)).alias(f"{c}_spots") for c in ("text", "edited", "next_text")),
+        "spots",
+        "next_spots",
+        spot_signatures(F.col("edited")).alias("edited_spots"),
     )
     return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint_text(F.col("text_spots")).alias("fingerprint"),
+        fingerprint_text(F.col("spots")).alias("fingerprint"),
         fingerprint_text(F.col("edited_spots")).alias("edited_fingerprint"),
-        likeness(F.col("text_spots"), F.col("edited_spots")).alias("near_edited"),
-        likeness(F.col("text_spots"), F.col("next_text_spots")).alias("near_next"),
+        likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
+        likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
     )
 
 

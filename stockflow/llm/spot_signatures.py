@@ -61,8 +61,10 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     return F.when(F.least(F.size(a), F.size(b)) < at_least * F.greatest(F.size(a), F.size(b)), F.lit(0.0)).otherwise(exact)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): every document beside the next by ascending doc_id, the last beside the first.
+def with_next_document(docs: DataFrame) -> DataFrame:
+    """Every document beside the next by ascending doc_id, the last beside the first.
+
+    Columns: doc_id, text, spots (its signatures), next_text, next_spots.
 
     Rows without doc_id come first; rows that share one are ordered by text.  Documents are shuffled
     once, into up to ``MAX_RANGES`` ranges of ids that hold about as many documents each; only
@@ -73,9 +75,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []))
     passed = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("doc_id")) if cuts else F.array()
     docs = docs.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(passed)))
+    # At most one id for each range, so it is safe to broadcast, and the texts stay where they are.
     first_ids = docs.groupBy("range").agg(F.min("doc_id").alias("first_id"))
     firsts = (
-        docs.join(first_ids, "range")
+        docs.join(F.broadcast(first_ids), "range")
         .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("range")
         .agg(F.min("text").alias("first_text"))
@@ -85,10 +88,17 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     following = firsts.select(
         "range",
         F.coalesce(F.lead("first_text").over(ranges), F.first("first_text").over(ranges)).alias("following"),
-    )
+    ).withColumn("following_spots", spot_signatures(F.col("following")))
     within = Window.partitionBy("range").orderBy("doc_id", "text")
     return (
-        docs.withColumn("next_text", F.lead("text").over(within))
+        docs.withColumn("spots", spot_signatures(F.col("text")))
+        .withColumns({"next_text": F.lead("text").over(within), "next_spots": F.lead("spots").over(within)})
         .join(following, "range")
-        .select("doc_id", "text", F.coalesce("next_text", "following").alias("next_text"))
+        .select(
+            "doc_id",
+            "text",
+            "spots",
+            F.coalesce("next_text", "following").alias("next_text"),
+            F.coalesce("next_spots", "following_spots").alias("next_spots"),
+        )
     )

@@ -14,7 +14,7 @@ from stockflow.llm.components import connected_components
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
 from stockflow.llm.shingle_join import similar_documents
-from stockflow.llm.spot_signatures import likeness, spot_signatures, with_next_text
+from stockflow.llm.spot_signatures import likeness, spot_signatures, with_next_document
 from stockflow.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -98,11 +98,11 @@ def test_fingerprints_follow_the_text(spark):
     common, content = ["the", "of", "and", "is"], [f"word{k}" for k in range(500)]
     texts = [" ".join(rng.choice(common if rng.random() < 0.4 else content) for _ in range(400)) for _ in range(8)]
     rows = [(k, t) for k, t in enumerate(texts)] + [(20, None), (21, ""), (22, "!!"), (23, "the of")]
-    docs = with_next_text(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    docs = with_next_document(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     rows = {r["doc_id"]: r for r in docs.withColumn("edited", F.concat(F.lit("new start "), "text")).select(
-        "*", *(spot_signatures(F.col(c)).alias(f"{c}_spots") for c in ("text", "next_text", "edited"))
-    ).select("*", likeness(F.col("text_spots"), F.col("edited_spots")).alias("edited_like"),
-             likeness(F.col("text_spots"), F.col("next_text_spots")).alias("next_like")).collect()}
+        "*", spot_signatures(F.col("edited")).alias("edited_spots")
+    ).select("*", likeness(F.col("spots"), F.col("edited_spots")).alias("edited_like"),
+             likeness(F.col("spots"), F.col("next_spots")).alias("next_like")).collect()}
     assert [rows[k]["next_text"] for k in (0, 6, 7, 20, 21, 22, 23)] == [texts[1], texts[7], "", "", "!!", "the of", texts[0]]
     assert all(rows[k]["edited_like"] > 0.9 and rows[k]["next_like"] < 0.1 for k in range(7))
     assert rows[20]["next_like"] == 1.0 and rows[21]["next_like"] == 0.0
