@@ -1,7 +1,9 @@
 """Training sequences that hold related documents, packed without padding.
 
-Documents are handled in shards of a bounded size.  Each shard has a BM25 index; the index gives the
-unused neighbours of a seed document, and these fill the rest of the seed's window.
+The table is first sorted by the documents' most telling words, so that related documents from all
+over it come together.  They are then handled in shards of a bounded size.  Each shard has a BM25
+index; the index gives the unused neighbours of a seed document, and these fill the rest of the
+seed's window.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from stockflow.llm.frequencies import Frequencies, document_frequencies
 from stockflow.llm.text import word_hashes
 from stockflow.llm.tokens import tokenizer_for
+from stockflow.session import materialize
 
 TERM_BITS = 18
 K1, B = 1.2, 0.75
@@ -29,12 +32,46 @@ def word_terms(text: str | None) -> np.ndarray:
     return (word_hashes(text) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
+def rarity(corpus: Frequencies) -> np.ndarray:
+    """The inverse document frequency of every term."""
+    return np.log1p((corpus.n_docs - corpus.documents + 0.5) / (corpus.documents + 0.5))
+
+
+def shared_by(n_docs: int, shard_docs: int) -> list[int]:
+    """Least document frequencies of the words to sort by, from widespread to rare."""
+    least = shard_docs
+    while least * 8 < n_docs:
+        least *= 8
+    levels = []
+    while least >= 2:
+        levels.append(least)
+        least //= 8
+    return levels
+
+
+def subject(terms: np.ndarray, corpus: Frequencies, idf: np.ndarray, levels: list[int]) -> bytes:
+    """A sort key: for each level, the most telling term that at least so many documents have.
+
+    Related documents agree in the first terms.  Where more documents agree in these than fit a
+    shard, the rarer terms that follow decide which of them stay together.
+    """
+    found, often = np.unique(terms, return_counts=True)
+    weights, documents = idf[found] * often * (K1 + 1) / (often + K1), corpus.documents[found]
+    key = b""
+    for least in levels:
+        common = np.flatnonzero(documents >= least)
+        # Zero stands for no such term.
+        best = int(found[common[np.argmax(weights[common])]]) + 1 if len(common) else 0
+        key += best.to_bytes(3, "big")
+    return key
+
+
 class LexicalIndex:
     """BM25 over the documents of one shard, with frequencies of the whole table."""
 
-    def __init__(self, terms: list[np.ndarray], corpus: Frequencies, query_terms: int = 16) -> None:
-        self.size, self.query_terms = len(terms), query_terms
-        idf = np.log1p((corpus.n_docs - corpus.documents + 0.5) / (corpus.documents + 0.5))
+    def __init__(self, terms: list[np.ndarray], corpus: Frequencies) -> None:
+        self.size = len(terms)
+        idf = rarity(corpus)
         mean = max(1.0, corpus.n_features / max(1, corpus.n_docs))
         found = [np.unique(t, return_counts=True) for t in terms]
         self.bounds = np.concatenate(([0], np.cumsum([len(t) for t, _ in found]))).astype(np.int64)
@@ -48,16 +85,10 @@ class LexicalIndex:
         self.first = np.searchsorted(self.terms[order], np.arange((1 << TERM_BITS) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """Relevance of every document of the shard to the seed's most telling words that others have too."""
-        own = slice(self.bounds[seed], self.bounds[seed + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        shared = self.first[terms + 1] - self.first[terms] > 1
-        terms, weights = terms[shared], weights[shared]
-        if len(terms) > self.query_terms:
-            terms = terms[np.argpartition(-weights, self.query_terms)[: self.query_terms]]
-        if not len(terms):
-            return np.zeros(self.size)
-        at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
+        """Relevance of every document of the shard to the seed's words."""
+        terms = self.terms[self.bounds[seed] : self.bounds[seed + 1]]
+        first, count = self.first[terms], self.first[terms + 1] - self.first[terms]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
         return np.bincount(self.posted_docs[at], self.posted_weights[at], self.size)
 
 
@@ -127,6 +158,19 @@ def _powers_of_two(pieces: list[tuple[int, int, int]], total: int) -> list[list[
     return out
 
 
+def _with_subjects(docs: DataFrame, corpus: Frequencies, shard_docs: int) -> DataFrame:
+    """(doc_id, text, subject) of every document."""
+    levels = shared_by(corpus.n_docs, shard_docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf = rarity(corpus)
+        for batch in batches:
+            keys = [subject(word_terms(text.as_py()), corpus, idf, levels) for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "subject": pa.array(keys, pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, subject binary")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -139,8 +183,8 @@ def pack_documents(
 
     Columns: doc_id, start (the document's ids before the piece), length, doc_tokens, sequence_id,
     offset (in the sequence, without gaps) and ids (little-endian unsigned 32-bit).  Every document
-    ends with ``end_id``; null and empty texts are that id alone.  Rows are packed where they are
-    read, so nothing is shuffled; rows with the same doc_id are separate documents.
+    ends with ``end_id``; null and empty texts are that id alone.  Rows with the same doc_id are
+    separate documents.  The texts are shuffled once, to bring related ones into the same shard.
     """
     corpus = document_frequencies(docs, word_terms, 1 << TERM_BITS)
     schema = pa.schema(
@@ -186,4 +230,7 @@ def pack_documents(
         if ids:
             yield packed()
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)
+    # Stored, as the range partitioning reads its input twice.  The id splits groups of equal subjects.
+    keyed = materialize(_with_subjects(docs, corpus, shard_docs), "packing-subjects")
+    sorted_docs = keyed.repartitionByRange("subject", "doc_id").sortWithinPartitions("subject", "doc_id")
+    return sorted_docs.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)

@@ -117,6 +117,18 @@ def test_packing_keeps_each_id_once_without_padding(spark, odd_docs):
         assert b"".join(x for _, x in sorted(documents[row["doc_id"], len(ids) // 4])) == ids
 
 
+def test_packing_brings_related_documents_of_the_whole_table_together(spark):
+    # Made up for the test: 16 subjects whose documents lie as far apart as they can.
+    rows = [(k, " ".join(f"subject{k % 16}word{(k // 16 + j) % 12}" for j in range(8))) for k in range(256)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2, window=256, shard_docs=32).collect()
+    sequences = {}
+    for r in pieces:
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 16)
+    neighbours = [a == b for subjects in sequences.values() for a, b in zip(subjects, subjects[1:])]
+    assert sum(neighbours) > 0.7 * len(neighbours) > 0
+
+
 def test_byte_pairs_match_the_library_and_decode_exactly(odd_docs):
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
