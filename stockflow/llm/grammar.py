@@ -2,8 +2,8 @@
 
 Documents are laid out in ascending doc_id order and cut into shards of about a million ids.  In
 each shard the frequent pairs of neighbouring symbols are repeatedly replaced by new symbols.  A
-shard stores these rules, how many ids each new symbol stands for, and the remaining symbols, so
-that any stretch of a document is decoded without the rest.
+shard stores these rules and the remaining symbols, so that any stretch of a document is decoded
+without the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.tokens import tokenizer_for
 
-MAGIC = b"PAIR0001"
+MAGIC = b"PAIR0002"
 HEADER = struct.Struct("<8sQIIIB")
 SHARD_SCHEMA = (
     "part int, shard int, doc_ids array<long>, n_tokens array<long>, shard_start long, shard_tokens long, payload binary"
@@ -27,47 +27,65 @@ SHARD_SCHEMA = (
 DOC_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
-def _apart(at: np.ndarray) -> np.ndarray:
-    """Drop overlapping matches: of consecutive positions keep the first, third, fifth and so on."""
-    run = np.concatenate(([True], np.diff(at) != 1))
+def _overlapping(at: np.ndarray) -> np.ndarray:
+    """Of consecutive positions the second, fourth and so on: matches there overlap the one before."""
+    run = np.concatenate(([True], np.diff(at) != 1))[: len(at)]
     first = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
-    return at[(np.arange(len(at)) - first) % 2 == 0]
+    return (np.arange(len(at)) - first) % 2 == 1
 
 
-def compress(
-    ids: np.ndarray, bounds: np.ndarray, rounds: int = 3, rules_per_round: int = 5000, min_count: int = 8
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Replace frequent pairs, round by round: (symbols, their bounds per document, rules, first new symbol).
+def compress(ids: np.ndarray, bounds: np.ndarray, min_count: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Replace frequent pairs until none is left: (symbols, their bounds per document, rules, first new symbol).
 
     ``bounds`` has the position where each document starts, and the end.  No pair spans two
     documents.  New symbols are numbered from one above the largest id; rule k gives the two
     symbols that symbol ``first + k`` replaces.
+
+    Each round replaces every pair that is more frequent than the pairs it overlaps.  This depends
+    on the neighbouring symbols alone, so all copies of a passage shrink in the same way.
     """
-    first = int(ids.max()) + 1 if len(ids) else 0
+    first = known = int(ids.max()) + 1 if len(ids) else 0
     symbols, bounds = ids.astype(np.uint64), bounds.astype(np.int64)
     rules = [np.empty((0, 2), np.uint64)]
-    known = first
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        within = np.ones(len(pairs), bool)
-        edges = bounds[1:-1]
-        within[edges[(edges > 0) & (edges < len(symbols))] - 1] = False
-        values, counts = np.unique(pairs[within], return_counts=True)
-        often = np.flatnonzero(counts >= min_count)
-        if not len(often):
+    # Whether the pair that starts here may be frequent; a pair that is not never becomes so later.
+    live = np.ones(len(symbols), bool)
+    live[bounds[1:][bounds[1:] > 0] - 1] = False
+    while len(at := np.flatnonzero(live)):
+        left, right = symbols[at], symbols[at + 1]
+        # In a run of one symbol, only every other pair counts.
+        same = np.flatnonzero(left == right)
+        same = same[_overlapping(at[same])]
+        over, counted = at[same], np.ones(len(at), bool)
+        counted[same] = False
+        at, pairs = at[counted], (left << np.uint64(32) | right)[counted]
+        values, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        rank = np.empty(len(values), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(1, len(values) + 1)
+        rank[counts < min_count] = 0
+        # One place more at either end, so that every pair has two neighbours.
+        ranks = np.zeros(len(symbols) + 2, np.int64)
+        ranks[at + 1] = rank[which]
+        ranks[over + 1] = ranks[over]
+        live = ranks[1:-1] > 0
+        here = ranks[at + 1]
+        peak = (here > 0) & (here >= ranks[at]) & (here >= ranks[at + 2])
+        at, which = at[peak], which[peak]
+        used = np.bincount(which, minlength=len(values)) >= min_count
+        at, which = at[used[which]], which[used[which]]
+        if not len(at):
             break
-        best = values[np.sort(often[np.argsort(-counts[often], kind="stable")[:rules_per_round]])]
-        rule = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
-        at = _apart(np.flatnonzero((best[rule] == pairs) & within))
-        symbols[at] = rule[at].astype(np.uint64) + np.uint64(known)
+        symbols[at] = (np.cumsum(used) - 1)[which].astype(np.uint64) + np.uint64(known)
+        best = values[used]
+        rules.append(np.stack((best >> np.uint64(32), best & np.uint64(0xFFFFFFFF)), axis=1))
+        known += len(best)
+        # Pairs with a new symbol are new; none starts at the end of a document.
+        live[at] = True
+        live[at[at > 0] - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         bounds = np.concatenate(([0], np.cumsum(keep)))[bounds]
-        symbols = symbols[keep]
-        rules.append(np.stack((best >> np.uint64(32), best & np.uint64(0xFFFFFFFF)), axis=1))
-        known += len(best)
+        symbols, live = symbols[keep], live[keep]
+        live[bounds[1:][bounds[1:] > 0] - 1] = False
     return symbols, bounds, np.concatenate(rules), first
 
 
@@ -83,59 +101,71 @@ def expansions(rules: np.ndarray, first: int) -> np.ndarray:
         lengths = new
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
+def widths(symbols: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
+    """How many ids each of the symbols stands for; ``lengths`` has it for the new symbols."""
+    width = np.ones(len(symbols), np.int64)
+    new = symbols >= first
+    width[new] = lengths[symbols[new] - first]
+    return width
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
     """The ids that a run of symbols stands for."""
-    symbols = symbols.astype(np.int64)
-    rules = rules.astype(np.int64)
-    while len(new := np.flatnonzero(symbols >= first)):
-        width = np.ones(len(symbols), np.int64)
-        width[new] = 2
-        at = np.cumsum(width) - width
-        out = np.empty(int(width.sum()), np.int64)
-        out[at] = symbols
-        out[at[new]], out[at[new] + 1] = rules[symbols[new] - first].T
-        symbols = out
-    return symbols.astype("<u4")
+    width = widths(symbols, lengths, first)
+    at, out = np.cumsum(width) - width, np.empty(int(width.sum()), "<u4")
+    while len(symbols):
+        new = symbols >= first
+        out[at[~new]] = symbols[~new]
+        left, right = rules[symbols[new] - first].T
+        at = np.concatenate((at[new], at[new] + widths(left, lengths, first)))
+        symbols = np.concatenate((left, right))
+    return out
+
+
+def _packed(numbers: np.ndarray, bits: int) -> bytes:
+    """The low 16 bits of all numbers, then each higher bit of all numbers."""
+    high = (np.packbits((numbers >> np.uint64(k) & np.uint64(1)).astype(bool)) for k in range(16, bits))
+    return b"".join((numbers.astype("<u2").tobytes(), *(plane.tobytes() for plane in high)))
+
+
+def _unpacked(payload: bytes, at: int, count: int, bits: int) -> tuple[np.ndarray, int]:
+    """The numbers that ``_packed`` wrote at ``at``, and where they end."""
+    numbers = np.frombuffer(payload, "<u2", count, at).astype(np.int64)
+    at, size = at + 2 * count, (count + 7) // 8
+    for k in range(16, bits):
+        numbers |= np.unpackbits(np.frombuffer(payload, np.uint8, size, at), count=count).astype(np.int64) << k
+        at += size
+    return numbers, at
 
 
 def pack_shard(ids: np.ndarray, bounds: np.ndarray) -> bytes:
-    """The bytes of one shard: header, rules, their lengths, document bounds, symbols."""
+    """The bytes of one shard: header, document bounds, rules, symbols."""
     symbols, bounds, rules, first = compress(ids, bounds)
-    wide = 4 if first + len(rules) > 1 << 16 else 2
-    head = HEADER.pack(MAGIC, len(symbols), first, len(rules), len(bounds), wide)
-    return b"".join(
-        (
-            head,
-            rules.astype("<u4").tobytes(),
-            expansions(rules, first).astype("<u4").tobytes(),
-            bounds.astype("<u8").tobytes(),
-            symbols.astype(f"<u{wide}").tobytes(),
-        )
-    )
+    bits = (first + len(rules)).bit_length()
+    head = HEADER.pack(MAGIC, len(symbols), first, len(rules), len(bounds), bits)
+    return b"".join((head, bounds.astype("<u8").tobytes(), _packed(rules.ravel(), bits), _packed(symbols, bits)))
 
 
 class Shard:
     """Reads documents, or stretches of them, from the bytes of a shard."""
 
     def __init__(self, payload: bytes) -> None:
-        magic, n_symbols, self.first, n_rules, n_bounds, wide = HEADER.unpack_from(payload)
+        magic, n_symbols, self.first, n_rules, n_bounds, bits = HEADER.unpack_from(payload)
         if magic != MAGIC:
             raise ValueError("not a shard of token ids")
-        at = HEADER.size
-        self.rules = np.frombuffer(payload, "<u4", 2 * n_rules, at).reshape(-1, 2)
-        self.lengths = np.frombuffer(payload, "<u4", n_rules, at := at + 8 * n_rules)
-        self.bounds = np.frombuffer(payload, "<u8", n_bounds, at := at + 4 * n_rules).astype(np.int64)
-        self.symbols = np.frombuffer(payload, f"<u{wide}", n_symbols, at + 8 * n_bounds)
+        self.bounds = np.frombuffer(payload, "<u8", n_bounds, HEADER.size).astype(np.int64)
+        rules, at = _unpacked(payload, HEADER.size + 8 * n_bounds, 2 * n_rules, bits)
+        self.rules = rules.reshape(-1, 2)
+        self.lengths = expansions(self.rules, self.first)
+        self.symbols, _ = _unpacked(payload, at, n_symbols, bits)
 
     def all_ids(self) -> np.ndarray:
-        return expand(self.symbols, self.rules, self.first)
+        return expand(self.symbols, self.rules, self.lengths, self.first)
 
     def ids(self, k: int, start: int = 0, length: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``start + length`` of document ``k``; only the symbols that cover them are expanded."""
-        symbols = self.symbols[self.bounds[k] : self.bounds[k + 1]].astype(np.int64)
-        width = np.ones(len(symbols), np.int64)
-        new = symbols >= self.first
-        width[new] = self.lengths[symbols[new] - self.first]
+        symbols = self.symbols[self.bounds[k] : self.bounds[k + 1]]
+        width = widths(symbols, self.lengths, self.first)
         ends = np.cumsum(width)
         total = int(ends[-1]) if len(ends) else 0
         stop = total if length is None else min(total, start + length)
@@ -143,7 +173,7 @@ class Shard:
             return np.empty(0, "<u4")
         low, high = np.searchsorted(ends, [start, stop - 1], side="right")
         skipped = int(ends[low] - width[low])
-        return expand(symbols[low : high + 1], self.rules, self.first)[start - skipped : stop - skipped]
+        return expand(symbols[low : high + 1], self.rules, self.lengths, self.first)[start - skipped : stop - skipped]
 
 
 def _shards(tokenizer_path: str, end_id: int, shard_tokens: int):

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stockflow.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_texts, read_ranks
-from stockflow.llm.grammar import Shard, pack_shard, read_token_ids, write_token_ids
+from stockflow.llm.grammar import Shard, compress, pack_shard, read_token_ids, write_token_ids
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.text import shingle_set
 from stockflow.llm.token_counts import count_tokens
@@ -85,6 +85,21 @@ def test_grammar_round_trip_and_random_access():
             assert np.array_equal(shard.ids(k, start, length), docs[k][start:stop])
 
 
+def test_grammar_replaces_pairs_until_none_is_frequent():
+    # Made up for the test: copies of one passage behind different beginnings, and a long run of one id.
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 40_000, 3000)
+    docs = [np.concatenate((rng.integers(0, 40_000, k % 7), passage)) for k in range(60)] + [np.full(5000, 7)]
+    bounds = np.concatenate(([0], np.cumsum([len(d) for d in docs])))
+    symbols, ends, rules, _ = compress(np.concatenate(docs).astype("<u4"), bounds)
+    pairs = [p for a, b in zip(ends, ends[1:]) for p in zip(symbols[a : b - 1].tolist(), symbols[a + 1 : b].tolist()) if p[0] != p[1]]
+    assert max(np.unique(pairs, axis=0, return_counts=True)[1], default=0) < 8
+    assert len(symbols) < 60 * 12 + 20
+    shard = Shard(pack_shard(np.concatenate(docs).astype("<u4"), bounds))
+    assert all(np.array_equal(shard.ids(k), d) for k, d in enumerate(docs))
+    assert np.array_equal(shard.all_ids(), np.concatenate(docs))
+
+
 def test_token_id_files_keep_every_document(spark, odd_docs):
     path, vocabulary = tempfile.mkdtemp(prefix="ids-") + "/files", tokenizer_file("word_bpe_49k.json")
     write_token_ids(odd_docs, path, vocabulary, end_id=2, shard_tokens=500)
