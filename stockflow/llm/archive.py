@@ -95,28 +95,34 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived record, restored from its headers and its stored payload.
 
     Columns: page_id, record_type, refers_to, payload_digest and payload_bytes (both measured on
-    the stored bytes), payload, and record (the WARC record as bytes).  A payload whose bytes do
-    not match its digest, or a record without payload, stops the job.
+    the restored record, for revisits on the payload joined to it), payload, and record (the WARC
+    record as bytes).  A payload whose bytes do not match its digest, or a record without payload,
+    stops the job.
     """
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        F.col("payload_digest").alias("stored_as"),
-        "payload",
-        F.sha2("payload", 256).alias("measured"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-    )
+    payloads = spark.read.parquet(f"{path}/payloads").withColumnRenamed("payload_digest", "stored_as")
     records = spark.read.parquet(f"{path}/records")
     urn = f"<{RECORD_URN}(-?[0-9]+)>"
-    restored = records.join(payloads, records["payload_digest"] == payloads["stored_as"], "left").select(
-        "page_id",
-        _header("WARC-Type").alias("record_type"),
-        F.regexp_extract(_header("WARC-Refers-To"), urn, 1).cast("long").alias("refers_to"),
-        F.when(F.concat(F.lit("sha256:"), "measured") == _header("WARC-Payload-Digest"), F.col("measured"))
-        .otherwise(F.raise_error(F.concat(F.lit("damaged or missing payload "), records["payload_digest"])))
-        .alias("payload_digest"),
-        "payload_bytes",
-        "payload",
-        "headers",
-    )
     end = F.lit("\r\n\r\n").cast("binary")
-    body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit("").cast("binary"))
-    return restored.withColumn("record", F.concat("headers", body, end)).drop("headers")
+    response = F.col("record_type") == "response"
+    restored = (
+        records.join(payloads, records["payload_digest"] == payloads["stored_as"], "left")
+        .withColumn("record_type", _header("WARC-Type"))
+        .withColumn("record", F.concat("headers", F.when(response, F.col("payload")).otherwise(F.lit("").cast("binary")), end))
+    )
+    size = F.octet_length("payload")
+    inside = F.substring("record", F.octet_length("record") - 3 - size, size)
+    return (
+        restored.withColumn("found", F.when(response, inside).otherwise(F.col("payload")))
+        .withColumn("measured", F.sha2("found", 256))
+        .select(
+            "page_id",
+            "record_type",
+            F.regexp_extract(_header("WARC-Refers-To"), urn, 1).cast("long").alias("refers_to"),
+            F.when(F.concat(F.lit("sha256:"), "measured") == _header("WARC-Payload-Digest"), F.col("measured"))
+            .otherwise(F.raise_error(F.concat(F.lit("damaged or missing payload "), "payload_digest")))
+            .alias("payload_digest"),
+            F.octet_length("found").cast("long").alias("payload_bytes"),
+            "payload",
+            "record",
+        )
+    )

@@ -142,3 +142,11 @@ def test_languages_of_held_out_documents(spark, documents):
     assert (model.weights == 0).mean() > 0.3
     assert model.predict(None) == model.predict("12 %!") == ("und", 0.0)
     assert train_language_model(documents.limit(0)).predict("any text") == ("und", 0.0)
+
+
+def test_archive_measures_payloads_on_the_restored_records(spark):
+    path = tempfile.mkdtemp(prefix="measured-") + "/archive"
+    write_archive(spark.createDataFrame([(1, "u", "page")], "page_id long, url string, html string"), path)
+    listed = read_archive(spark, path).select("page_id", "payload_digest", "payload_bytes")
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2(" in plan.split("Join")[0] and "sha2(" not in plan.split("Join")[1]
