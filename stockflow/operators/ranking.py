@@ -26,7 +26,9 @@ def _sorted_sequence(df: DataFrame, order: Sequence[Column], name: str) -> DataF
     return materialize(ordered.withColumn("_seq", F.monotonically_increasing_id()), name)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def global_positions(
+    df: DataFrame, order: Sequence[Column], name: str = "position", number_type: str = "int"
+) -> DataFrame:
     """Number rows 1..N in ``order``; ties get consecutive numbers in an open order."""
     tagged = _sorted_sequence(df, order, f"positions-{name}")
     part = F.shiftright("_seq", _PARTITION_SHIFT)
@@ -36,7 +38,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
     numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    pos = (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int")
+    pos = (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast(number_type)
     return numbered.withColumn(name, pos).drop("_part", "_seq", "_first", "_before")
 
 
