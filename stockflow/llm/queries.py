@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.archive import read_archive, write_archive
@@ -11,11 +11,13 @@ from stockflow.llm.grammar import read_token_ids, write_token_ids
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
 from stockflow.llm.packing import pack_documents
+from stockflow.llm.quality import score_quality, train_quality_model
 from stockflow.llm.shingle_join import similar_documents
 from stockflow.llm.spot_signatures import fingerprint_text, likeness, spot_signatures, with_next_document
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.tokens import tokenizer_file
 from stockflow.llm.vector_dedup import near_duplicate_vectors
+from stockflow.llm.whitening import whiten_vectors
 from stockflow.session import scratch_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -66,11 +68,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    """A quarter of all documents, chosen by id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language by a model that never saw the held-out quarter of documents."""
-    docs = _table(spark, folder, "documents").withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    )
+    docs = _table(spark, folder, "documents").withColumn("held_out", _held_out())
     model = train_language_model(docs.where(~F.col("held_out")))
     return docs.withColumn("found", predicted_language(F.col("text"), model)).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
@@ -122,3 +127,17 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every embedding along the four directions of greatest variance."""
+    return whiten_vectors(_table(spark, folder, "embeddings"), components=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by a model that never saw the held-out quarter; from 0.7 on it counts as good."""
+    docs, metadata = _table(spark, folder, "documents"), ["n_chars"]
+    model = train_quality_model(docs.where(~_held_out()), _table(spark, folder, "labels"), metadata=metadata)
+    return score_quality(docs, model, metadata).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
