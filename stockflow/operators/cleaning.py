@@ -79,9 +79,13 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return _keep_by(df, keys, order, last=False)
 
 
-def keep_last_complete(df: DataFrame, keys: Sequence[str], required: Sequence[str], order: str) -> DataFrame:
+def keep_last_complete(
+    df: DataFrame, keys: Sequence[str], required: Sequence[str], order: str, arrivals: str | None = None
+) -> DataFrame:
     """Drop rows lacking a required column, then keep the last row (largest ``order``) per key.
 
+    ``arrivals`` names a column for the number of complete rows that the kept one stands for.
+
     Completeness is tested inside the aggregate: ``max_by`` skips rows whose
     ordering is NULL, so an incomplete row never wins and a key with no
     complete row keeps nothing.  A filter before the aggregate would be
@@ -90,18 +94,23 @@ def keep_last_complete(df: DataFrame, keys: Sequence[str], required: Sequence[st
     """
     complete = ~any_null(list(required))
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.when(complete, F.col(order))).alias("_kept"))
+    counted = [F.count_if(complete).alias(arrivals)] if arrivals else []
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.when(complete, F.col(order))).alias("_kept"), *counted)
+    extra = [arrivals] if arrivals else []
     return (
         picked.where(F.col("_kept").isNotNull())
-        .select(*[F.col(k) for k in keys], *[F.col(f"_kept.{c}").alias(c) for c in rest])
-        .select(*df.columns)
+        .select(*[F.col(k) for k in keys], *[F.col(f"_kept.{c}").alias(c) for c in rest], *extra)
+        .select(*df.columns, *extra)
     )
 
 
 def dedupe_activity(typed: DataFrame) -> DataFrame:
-    """Drop rows lacking a key or value, then let the last arrival win per key."""
-    kept = typed.select("row_id", "location_name", *ACTIVITY_KEY, "metric_value")
-    return keep_last_complete(kept, ACTIVITY_KEY, ACTIVITY_REQUIRED, "row_id")
+    """Drop rows lacking a key or value, then let the last arrival win per key.
+
+    Each row keeps its landed file and counts the complete arrivals of its key.
+    """
+    kept = typed.select("row_id", "landing_file", "location_name", *ACTIVITY_KEY, "metric_value")
+    return keep_last_complete(kept, ACTIVITY_KEY, ACTIVITY_REQUIRED, "row_id", arrivals="arrivals")
 
 
 def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,13 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockflow import config as C
-from stockflow.functions.text import WHITE_SPACE, clean_text
+from stockflow.functions.text import WHITE_SPACE
 from stockflow.operators import checks as Q
 from stockflow.operators import marts, reports
-from stockflow.operators.cleaning import ACTIVITY_REQUIRED, any_null
 from stockflow.operators.headers import heading_listing, schema_contract
 from stockflow.operators.labels import decompose_labels
 from stockflow.operators.outliers import approx_mad_scores, mad_scores
@@ -105,39 +103,9 @@ def staged_locations(spark: SparkSession, folder: str) -> DataFrame:
     return _w(spark, folder).staged_locations
 
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("source_name", T.StringType(), False),
-        T.StructField("rows_in", T.LongType(), False),
-        T.StructField("rows_out", T.LongType(), False),
-        T.StructField("nulls_dropped", T.LongType(), False),
-        T.StructField("duplicates_dropped", T.LongType(), False),
-        T.StructField("outliers_flagged", T.LongType(), False),
-        T.StructField("rows_rejected", T.LongType(), False),
-    ]
-)
-
-
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every feed (countries before population) and report the disposition counts."""
-    w = _w(spark, folder)
-    countries_in = w.landed("country_codes").select(clean_text("alpha_3").alias("alpha_3"))
-    audits = [
-        staging.audit_counts("hospital_activity", w.typed_activity, ACTIVITY_REQUIRED, w.staged_activity, True),
-        staging.audit_counts("country_codes", countries_in, ["alpha_3"], w.geography),
-        staging.audit_counts(
-            "population",
-            staging.typed_population(w.landed("population_raw")),
-            [*staging.POPULATION_KEY, "population"],
-            w.population,
-        ),
-        staging.audit_counts("location_overrides", w.overrides, [], w.overrides),
-    ]
-    rows = [
-        (a.source_name, a.rows_in, a.rows_out, a.nulls_dropped, a.duplicates_dropped, a.outliers_flagged, a.rows_rejected)
-        for a in audits
-    ]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+    return _w(spark, folder).staging_audit
 
 
 def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:

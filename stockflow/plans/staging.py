@@ -6,9 +6,7 @@ caller decides where the result is written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import config as C
@@ -42,6 +40,8 @@ STAGED_ACTIVITY_COLUMNS = (
     "is_statistical_outlier",
     "is_negative_value",
 )
+# What the staged table keeps about the arrival of each row.
+ARRIVAL_COLUMNS = ("row_id", "landing_file", "arrivals")
 SERIES_KEY = ("source_location_code", "source_indicator_label")
 
 
@@ -183,39 +183,40 @@ def conform_locations(geography: DataFrame, overrides: DataFrame) -> DataFrame:
     return countries.unionByName(listed).select(*LOCATION_LIST_COLUMNS)
 
 
-@dataclass(frozen=True)
-class AuditCounts:
-    source_name: str
-    rows_in: int
-    rows_out: int
-    nulls_dropped: int
-    duplicates_dropped: int
-    outliers_flagged: int
-
-    @property
-    def rows_rejected(self) -> int:
-        return self.rows_in - self.rows_out
-
+def staging_audit(
+    source: str, landed_rows: DataFrame, staged: DataFrame, complete: Column | None = None, arrivals: str | None = None
+) -> DataFrame:
+    """One row of counts for a staged source: rows in and out, and why the others went.
 
-def audit_counts(source: str, before_nulls: DataFrame, required, staged: DataFrame, outliers: bool = False) -> AuditCounts:
-    """Counts of one staging step from two aggregate passes (input and staged result)."""
-    inputs = before_nulls.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(any_null(list(required))).alias("nulls")
-    ).first()
-    out = staged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("is_statistical_outlier")).alias("o") if outliers else F.lit(0).alias("o"),
-    ).first()
-    dups = inputs["n"] - inputs["nulls"] - out["n"]
-    return AuditCounts(source, inputs["n"], out["n"], inputs["nulls"], dups, int(out["o"] or 0))
+    How many landed rows were complete is either told by ``arrivals``, a column of the staged table that
+    counts them for each kept row, or found by testing ``complete`` on the landed rows.  The first way
+    never parses the feed again: counting its rows reads no column.
+    """
+    counted = F.count(F.lit(1)) if complete is None else F.count_if(complete)
+    rows_in = landed_rows.agg(F.count(F.lit(1)).alias("rows_in"), counted.alias("complete"))
+    flag = "is_statistical_outlier"
+    rows_out = staged.agg(
+        F.count(F.lit(1)).alias("rows_out"),
+        (F.count_if(flag) if flag in staged.columns else F.lit(0)).cast("bigint").alias("outliers_flagged"),
+        (F.coalesce(F.sum(arrivals), F.lit(0)) if arrivals else F.lit(None)).cast("bigint").alias("arrived"),
+    )
+    # Two tables of one row each.
+    both = rows_in.join(rows_out, F.lit(True)).withColumn("complete", F.coalesce("arrived", "complete"))
+    return both.select(
+        F.lit(source).alias("source_name"),
+        "rows_in",
+        "rows_out",
+        (F.col("rows_in") - F.col("complete")).alias("nulls_dropped"),
+        (F.col("complete") - F.col("rows_out")).alias("duplicates_dropped"),
+        "outliers_flagged",
+        (F.col("rows_in") - F.col("rows_out")).alias("rows_rejected"),
+    )
 
 
 __all__ = [
     "ACTIVITY_KEY",
     "ACTIVITY_REQUIRED",
-    "AuditCounts",
     "require_known_labels",
-    "audit_counts",
     "conform_locations",
     "flag_activity",
     "sorted_by_key",
@@ -223,6 +224,7 @@ __all__ = [
     "stage_geography",
     "stage_overrides",
     "stage_population",
+    "staging_audit",
     "typed_activity",
     "typed_population",
     "valid_activity",

@@ -9,15 +9,16 @@ a fresh work folder gives the same tables (build time aside).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import config as C
+from stockflow.functions.text import clean_text
 from stockflow.operators import dimensions, facts, marts
-from stockflow.operators.cleaning import dedupe_activity
+from stockflow.operators.cleaning import any_null, dedupe_activity
 from stockflow.operators.headers import require_contract
 from stockflow.plans import staging
 from stockflow.session import scratch_path
@@ -58,9 +59,12 @@ class Warehouse:
         outlier_threshold: float = C.OUTLIER_THRESHOLD,
         staged_activity: DataFrame | None = None,
         staged_dir: str | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
     ):
+        """``tables`` gives landed tables that are not Parquet datasets of ``landed_dir``."""
         self.spark = spark
         self.landed_dir = landed_dir
+        self.tables = dict(tables or {})
         self.work_dir = (work_dir or scratch_path(spark, "warehouse")).rstrip("/")
         self.built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.outlier_threshold = outlier_threshold
@@ -91,17 +95,18 @@ class Warehouse:
             return current_table(self.spark, f"{self.staged_dir}/{name}")
         return self._write(name, build, check=check)
 
-    def stage(self) -> None:
-        """Check every source contract, then build all staged tables."""
+    def stage(self) -> DataFrame:
+        """Check every source contract, build all staged tables and return their audit counts."""
         for table, contract in SOURCES.items():
             require_contract(self.landed(table), contract)
         self.staged_tables()
+        return self.staging_audit
 
     def staged_tables(self) -> list[DataFrame]:
         return [self.geography, self.overrides, self.population, self.staged_activity]
 
     def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.landed_dir, name)
+        return self.tables[name] if name in self.tables else read_landed(self.spark, self.landed_dir, name)
 
     # -- staging -------------------------------------------------------------------------
     @cached_property
@@ -109,8 +114,8 @@ class Warehouse:
         return staging.typed_activity(self.landed("activity_raw"))
 
     @cached_property
-    def _staged_with_arrival(self) -> DataFrame:
-        """Staged activity plus each row's ``row_id``, written once in key order.
+    def staged_arrivals(self) -> DataFrame:
+        """Staged activity plus each row's arrival (``row_id``, ``landing_file``) and the arrivals of its key.
 
         Labels are validated on the written table (one column, distinct), so
         the landed feed is typed and deduplicated only once; an unknown label
@@ -118,19 +123,39 @@ class Warehouse:
         """
         def build():
             deduped = dedupe_activity(self.typed_activity)
-            return staging.flag_activity(deduped, self.outlier_threshold, keep=("row_id",))
+            return staging.flag_activity(deduped, self.outlier_threshold, keep=staging.ARRIVAL_COLUMNS)
 
         return self._stage("staged_activity", build, staging.require_known_labels)
 
     @cached_property
     def deduped_activity(self) -> DataFrame:
-        return self._staged_with_arrival.select(
+        return self.staged_arrivals.select(
             "row_id", "location_name", "source_location_code", "event_date", "source_indicator_label", "metric_value"
         )
 
     @cached_property
     def staged_activity(self) -> DataFrame:
-        return self._staged_with_arrival.select(*staging.STAGED_ACTIVITY_COLUMNS)
+        return self.staged_arrivals.select(*staging.STAGED_ACTIVITY_COLUMNS)
+
+    @cached_property
+    def staging_audit(self) -> DataFrame:
+        """Per source: rows in and out, and how many were dropped or flagged."""
+
+        def build():
+            countries = self.landed("country_codes")
+            population = staging.typed_population(self.landed("population_raw"))
+            required = [*staging.POPULATION_KEY, "population"]
+            audits = [
+                staging.staging_audit(
+                    "hospital_activity", self.landed("activity_raw"), self.staged_arrivals, arrivals="arrivals"
+                ),
+                staging.staging_audit("country_codes", countries, self.geography, clean_text("alpha_3").isNotNull()),
+                staging.staging_audit("population", population, self.population, ~any_null(required)),
+                staging.staging_audit("location_overrides", self.overrides, self.overrides),
+            ]
+            return reduce(DataFrame.unionByName, audits).coalesce(1)
+
+        return self._stage("staging_audit", build)
 
     @cached_property
     def geography(self) -> DataFrame:
