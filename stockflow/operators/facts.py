@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +84,12 @@ def activity_fact(
     dim_indicator: DataFrame,
     population: DataFrame,
     built_at: dt.datetime,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per pivoted observation with surrogate keys, denominator and derived rates.
 
+    ``keep`` names columns of ``pivoted`` to keep beside those of the fact.
+
     The indicator dimension is bounded by the label vocabulary and is
     broadcast.  The calendar follows the earliest and latest date, and the
     location lookup and population snapshot grow with the feeds, so adaptive
@@ -119,4 +123,4 @@ def activity_fact(
             "is_population_unknown": F.col("population").isNull(),
             "warehouse_built_at": F.lit(built_at).cast("timestamp"),
         }
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *keep)

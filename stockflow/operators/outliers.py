@@ -63,7 +63,7 @@ def approx_mad_scores(
 
     The reported median is an input value and the reported MAD one of the
     deviations from it, each within ``1 / accuracy`` of the middle rank;
-    ``score`` uses them.  An even number of values has two middle ones, and
+    ``score`` uses them.  Of two middle deviations the lower is reported unless it is 0.  An even number of values has two middle ones, and
     the exact median is their mean: ``middle_score`` uses such means, so that
     it decides like the exact score on short series too.
     """
@@ -82,7 +82,9 @@ def approx_mad_scores(
             "_middle_deviation": F.abs(F.col(value) - F.col("_middle_series_median")),
         }
     )
-    reported, _ = middles("_deviation", "mad")
+    lower = F.percentile_approx(F.col("_deviation"), 0.5, accuracy)
+    upper = -F.percentile_approx(-F.col("_deviation"), 0.5, accuracy)
+    reported = F.when(lower == 0, upper).otherwise(lower).alias("mad")
     _, middle = middles("_middle_deviation", "mad")
     scored = deviations.join(deviations.groupBy(*keys).agg(reported, middle), keys, "left")
     return scored.withColumns(

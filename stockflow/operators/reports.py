@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import config as C
@@ -58,14 +58,23 @@ def reporting_location_list(peaks: DataFrame) -> DataFrame:
 
 
 def headline_stats(fact: DataFrame) -> DataFrame:
-    """One row: fact rows, distinct locations and indicators, date range, build time."""
-    return fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
+    """One row: fact rows, distinct locations and indicators, date range, build time.
+
+    Rows are first summed per series, so the distinct keys are sought among few rows.
+    """
+    series = fact.groupBy("location_key", "indicator_key").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("event_date").alias("_first"),
+        F.max("event_date").alias("_last"),
+        F.max("warehouse_built_at").alias("_built"),
+    )
+    return series.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("fact_rows"),
         F.count_distinct("location_key").alias("locations"),
         F.count_distinct("indicator_key").alias("indicators"),
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-        F.max("warehouse_built_at").alias("built_at"),
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+        F.max("_built").alias("built_at"),
     )
 
 
@@ -141,12 +150,28 @@ def _rank_order():
 
 
 def top_peaks_with_focus(peaks: DataFrame, indicator: str, focus: str | None, k: int = 14) -> DataFrame:
-    """Top ``k`` locations by peak published rate, plus the focus location wherever it ranks."""
+    """Top ``k`` locations by peak published rate, plus the focus location wherever it ranks.
+
+    Only the first ``k`` rows are sorted.  The focus location's rank is the number of rows ahead of it, and
+    it has a row for each time its code is listed.
+    """
     ranked = peaks.where((F.col("indicator_code") == indicator) & F.col("peak_per_100k").isNotNull())
-    total = ranked.select(F.count(F.lit(1))).scalar()
-    numbered = global_positions(ranked, _rank_order(), "rank")
-    keep = (F.col("rank") <= k) | F.coalesce(F.col("source_location_code") == F.lit(focus), F.lit(False))
-    return numbered.where(keep).select(
+    own = ranked.where(F.col("source_location_code") == F.lit(focus)).select("location_key", "peak_per_100k").collect()
+
+    def ahead(row) -> Column:
+        peak, code = F.col("peak_per_100k"), F.col("source_location_code")
+        before = (code < focus) | ((code == focus) & (F.col("location_key") < row["location_key"]))
+        return (peak > row["peak_per_100k"]) | ((peak == row["peak_per_100k"]) & before)
+
+    counts = ranked.agg(F.count(F.lit(1)), *[F.count_if(ahead(row)) for row in own]).first()
+    top = bounded_positions(ranked.orderBy(*_rank_order()).limit(k), _rank_order(), "rank")
+    for row, rows_ahead in zip(own, counts[1:], strict=True):
+        if rows_ahead >= k:
+            focused = ranked.where(
+                (F.col("location_key") == row["location_key"]) & (F.col("source_location_code") == focus)
+            )
+            top = top.unionByName(focused.withColumn("rank", F.lit(rows_ahead + 1).cast("int")))
+    return top.select(
         "rank",
         "location_name",
         "source_location_code",
@@ -154,7 +179,7 @@ def top_peaks_with_focus(peaks: DataFrame, indicator: str, focus: str | None, k:
         "peak_per_100k",
         "peak_per_100k_date",
         "days_observed",
-        total.alias("ranked_total"),
+        F.lit(counts[0]).cast("bigint").alias("ranked_total"),
     )
 
 
@@ -216,7 +241,8 @@ def first_named_codes(peaks: DataFrame, n: int = 3) -> list[str]:
 def compare_location_peaks(peaks: DataFrame, indicator: str, codes: Sequence[str]) -> DataFrame:
     """Peaks of the chosen locations, highest published rate first."""
     rows = peaks.where((F.col("indicator_code") == indicator) & F.col("source_location_code").isin(*codes))
-    return global_positions(rows, _rank_order()).select(
+    # One row for each chosen location: bounded by the choice.
+    return bounded_positions(rows, _rank_order()).select(
         "position",
         "location_name",
         "source_location_code",

@@ -1,31 +1,48 @@
 """Incremental loading of the activity fact.
 
-Newly landed activity is upserted into the series-bucketed staged table
-(:class:`~stockflow.streaming.store.StagedActivityStore`), which recomputes
-outlier flags only for the series it touches.  Dimensions are rebuilt over
-all staged rows.  When they keep every key, only the fact rows of touched
-series are replaced, by grain; when keys shift, every row is re-resolved.
-Either way the merged fact equals a full rebuild, build time aside, and a
-repeated merge of the same rows changes nothing.
+Newly landed activity goes to the bucketed staged table
+(:class:`~stockflow.streaming.store.StagedActivityStore`).  The fact has the same buckets, and only those in
+which a value is new or different are computed again and replaced.  All state is in the two tables, so
+any process can go on from there.
+
+Every fact row also stores a digest of the keys and populations it was built with.  When a new location list,
+population table or indicator changes these, the buckets that have another digest are replaced as well, so the
+merged fact always equals a full rebuild, build time aside.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow import config as C
-from stockflow.operators import facts
-from stockflow.plans.warehouse import Warehouse
-from stockflow.streaming.store import StagedActivityStore
+from stockflow.operators import dimensions, facts
+from stockflow.plans import staging
+from stockflow.session import materialize
+from stockflow.sources.partitions import current_partitions, replace_partitions
+from stockflow.sources.tables import read_landed
+from stockflow.streaming.store import BUCKET, StagedActivityStore, Upsert
+
 
-SERIES = ("location_key", "indicator_key")
+class Lookups(NamedTuple):
+    """What fact rows take from other tables.  Their size follows the reference feeds, not the activity."""
 
+    locations: DataFrame
+    indicators: DataFrame
+    population: DataFrame
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    def digest(self) -> int:
+        """Differs when a key or a population does."""
+        tables = (
+            self.locations.select("location_key", "source_location_code"),
+            self.indicators.select("indicator_key", "indicator_code"),
+            self.population.select("location_key", "calendar_year", "population"),
+        )
+        hashed = [t.select(F.xxhash64(F.lit(k), *t.columns).cast("decimal(38,0)").alias("h")) for k, t in enumerate(tables)]
+        return reduce(DataFrame.union, hashed).agg(F.xxhash64(F.sum("h"), F.count("h"))).first()[0]
 
 
 class IncrementalFact:
@@ -36,78 +53,78 @@ class IncrementalFact:
         self.landed_dir = landed_dir
         self.root = root.rstrip("/")
         self.store = StagedActivityStore(spark, f"{self.root}/staged")
-        self._current: Warehouse | None = None
-
-    def _warehouse(self, batch_id: int) -> Warehouse:
-        staged = self.store.staged()
-        w = Warehouse(
-            self.spark,
-            self.landed_dir,
-            work_dir=f"{self.root}/models/batch_id={batch_id}",
-            built_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-            staged_activity=staged,
-        )
-        if self._current is not None:
-            # Countries, overrides and population do not depend on the activity feed.
-            for name in ("geography", "overrides", "population"):
-                w.__dict__[name] = getattr(self._current, name)
-        return w
 
-    @staticmethod
-    def _series_keys(w: Warehouse, rows: DataFrame) -> DataFrame:
-        """``rows`` with the (location_key, indicator_key) their code and base indicator resolve to."""
-        locations = (
-            w.dim_location.where(F.col("location_key") != C.UNKNOWN_KEY)
-            .groupBy("source_location_code")
-            .agg(F.min("location_key").alias("location_key"))
-        )
-        indicators = w.dim_indicator.select(F.col("indicator_code").alias("base_indicator_code"), "indicator_key")
-        keyed = rows.join(locations, "source_location_code", "left").join(indicators, "base_indicator_code", "left")
-        return keyed.withColumns(
-            {
-                "location_key": F.coalesce("location_key", F.lit(C.UNKNOWN_KEY)).cast("int"),
-                "indicator_key": F.coalesce("indicator_key", F.lit(C.UNKNOWN_KEY)).cast("int"),
-            }
-        )
+    @property
+    def fact_path(self) -> str:
+        return f"{self.root}/fact"
+
+    def fact(self) -> DataFrame:
+        """The fact as it stands."""
+        rows = current_partitions(self.spark, self.fact_path, BUCKET)
+        if rows is None:
+            raise FileNotFoundError(f"no fact under {self.root}")
+        return rows.where(F.col("date_key").isNotNull()).select(*facts.FACT_COLUMNS)
 
-    def merge(self, landed_activity: DataFrame, batch_id: int) -> DataFrame:
-        """Merge landed rows (activity_raw layout) and return the fact as it now stands."""
-        touched = self.store.upsert(landed_activity, batch_id)
-        old = self._current
-        if old is not None and not touched:
-            return old.activity_fact
-        new = self._warehouse(batch_id)
-        keys_kept = old is not None and all(
-            _same_rows(getattr(old, d).select(*cols), getattr(new, d).select(*cols))
-            for d, cols in (
-                ("dim_location", ("location_key", "source_location_code")),
-                ("dim_indicator", ("indicator_key", "indicator_code")),
-                ("dim_date", ("date_key",)),
-            )
+    def _other_buckets(self, digest: int) -> list[int]:
+        """Stored buckets of the fact that were built with other keys or populations."""
+        stored = current_partitions(self.spark, self.fact_path, BUCKET)
+        if stored is None:
+            return []
+        return [r[0] for r in stored.where(F.col("lookups") != digest).select(BUCKET).distinct().collect()]
+
+    def merge(self, landed_activity: DataFrame) -> DataFrame:
+        """Merge landed rows (activity_raw layout) and return the fact as it now stands.
+
+        The fact is replaced before the staged table, so a merge that was stopped in between is done
+        again by the next one.  Merging the same rows again changes nothing.
+        """
+        upsert = self.store.prepare(landed_activity)
+        if upsert is None:
+            return self.fact()
+        staged = self._staged_with(upsert)
+        lookups = self._lookups(staging.valid_activity(staged))
+        digest = lookups.digest()
+        buckets = sorted({*upsert.changed, *self._other_buckets(digest)})
+        if buckets:
+            rows = self._fact_rows(lookups, staged.where(F.col(BUCKET).isin(buckets)), upsert.n_buckets)
+            # A bucket that lost all its observations is replaced by this row alone.
+            marks = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+            rows = rows.unionByName(marks, allowMissingColumns=True).withColumn("lookups", F.lit(digest))
+            replace_partitions(rows, self.fact_path, BUCKET)
+        self.store.commit(upsert)
+        return self.fact()
+
+    def _staged_with(self, upsert: Upsert) -> DataFrame:
+        """The staged table as it will be."""
+        others = [b for b in range(upsert.n_buckets) if b not in upsert.buckets]
+        kept = self.store.read(others)
+        return upsert.rows if kept is None else upsert.rows.unionByName(kept)
+
+    def _lookups(self, activity: DataFrame) -> Lookups:
+        def landed(name: str) -> DataFrame:
+            return read_landed(self.spark, self.landed_dir, name)
+
+        geography = staging.stage_geography(landed("country_codes"))
+        listed = staging.conform_locations(geography, staging.stage_overrides(landed("location_overrides")))
+        # Keys follow the location list alone, so the activity need not be searched for codes that report.
+        locations = dimensions.dim_location(listed, activity.limit(0))
+        population = staging.valid_population(staging.stage_population(landed("population_raw"), geography))
+        return Lookups(
+            locations,
+            materialize(dimensions.dim_indicator(activity), "indicators"),
+            materialize(facts.population_fact(population, locations), "population"),
         )
-        if not keys_kept:
-            fact = new.activity_fact
-        else:
-            # Series with a row in a touched bucket, and every valid row of those series.
-            touched_rows = self.store.read(touched).select("source_location_code", "base_indicator_code").distinct()
-            series = self._series_keys(new, touched_rows).select(*SERIES).distinct()
-            rows = self._series_keys(new, new.valid_activity).join(series, list(SERIES), "left_semi")
-            recomputed = facts.activity_fact(
-                facts.pivot_units(rows.drop(*SERIES)),
-                new.dim_date,
-                new.dim_location,
-                new.dim_indicator,
-                new.population_fact,
-                new.built_at,
-            )
-            kept = old.activity_fact.join(series, list(SERIES), "left_anti")
-            fact = kept.unionByName(recomputed)
-        target = f"{self.root}/fact/batch_id={batch_id}"
-        fact.withColumn("event_year", F.year("event_date")).write.mode("overwrite").partitionBy(
-            "event_year"
-        ).parquet(target)
-        merged = self.spark.read.parquet(target).select(*facts.FACT_COLUMNS)
-        new.__dict__["activity_fact"] = merged
-        self._current = new
-        return merged
 
+    @staticmethod
+    def _fact_rows(lookups: Lookups, staged: DataFrame, n_buckets: int) -> DataFrame:
+        activity = staging.valid_activity(staged)
+        rows = facts.activity_fact(
+            facts.pivot_units(activity),
+            dimensions.dim_date(activity),
+            lookups.locations,
+            lookups.indicators,
+            lookups.population,
+            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            keep=("source_location_code", "base_indicator_code"),
+        )
+        return rows.withColumn(BUCKET, StagedActivityStore.bucket_of(n_buckets))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from stockflow import config as C
 from stockflow.functions.text import WHITE_SPACE
 from stockflow.operators import checks as Q
-from stockflow.operators import marts, reports
+from stockflow.operators import marts, reports, revisions
 from stockflow.operators.headers import heading_listing, schema_contract
 from stockflow.operators.labels import decompose_labels
 from stockflow.operators.outliers import approx_mad_scores, mad_scores
+from stockflow.operators.streaks import check_trend
 from stockflow.plans import publish, staging
 from stockflow.plans.suite import declared_suite, run_summaries, run_suite
 from stockflow.plans.warehouse import Warehouse, warehouse_for
@@ -321,6 +322,43 @@ def dashboard_snapshot(spark: SparkSession, folder: str, focus: str | None = Non
     return publish_snapshot(spark, _w(spark, folder), scratch_path(spark, "report-page"), focus)
 
 
+def regional_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity per region, each person counted once, with the hardest-hit location."""
+    w = _w(spark, folder)
+    return marts.regional_rollup(w.monthly_mart, w.dim_location, w.population_fact)
+
+
+def unit_total_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries' own daily figures against the totals of their sub-national units."""
+    w = _w(spark, folder)
+    return marts.unit_total_comparison(w.activity_fact, w.dim_location, w.dim_indicator)
+
+
+def pressure_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a location's occupancy kept to at least half of its own peak."""
+    w = _w(spark, folder)
+    return marts.pressure_periods(w.activity_fact, w.dim_location, w.dim_indicator)
+
+
+# -- provenance ----------------------------------------------------------------------------
+
+
+def activity_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the publisher restated its own history, per location and label."""
+    return revisions.revision_report(_w(spark, folder).typed_activity)
+
+
+def landing_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed activity file from its download to the staged table."""
+    w = _w(spark, folder)
+    return revisions.file_lineage(w.typed_activity, w.staged_arrivals, w.ingestion_runs)
+
+
+def quality_check_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each data check has fared over the runs of the quality history."""
+    return check_trend(read_landed(spark, folder, "quality_log"))
+
+
 # -- checks ------------------------------------------------------------------------------
 
 

@@ -46,9 +46,17 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     return objects.select("line_no", *[_field(F.col("_v"), n, t).alias(n) for n, t in MANIFEST_FIELDS])
 
 
-def mark_content_changes(records: DataFrame) -> DataFrame:
+def last_checksums(records: DataFrame) -> DataFrame:
+    """(source_name, line_no, sha256) of each source's last record."""
+    last = records.groupBy("source_name").agg(F.max_by(F.struct("line_no", "sha256"), "line_no").alias("_last"))
+    return last.select("source_name", "_last.line_no", "_last.sha256")
+
+
+def mark_content_changes(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """``content_changed``: the checksum differs from the same source's previous record.
 
+    ``earlier`` holds the last checksum of each source before ``records`` (see :func:`last_checksums`).
+
     A first record counts as changed, and a NULL checksum on either side
     counts as different.  A few sources share the whole log, so it is cut into
     blocks of lines: records are compared within their block, and a block's
@@ -56,6 +64,9 @@ def mark_content_changes(records: DataFrame) -> DataFrame:
     """
     blocks = records.withColumn("_block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     last = blocks.groupBy("source_name", "_block").agg(F.max_by(F.struct("sha256"), "line_no").alias("_last"))
+    if earlier is not None:
+        first_block = earlier.select("source_name", F.lit(-1).cast("bigint").alias("_block"), F.struct("sha256").alias("_last"))
+        last = last.unionByName(first_block)
     before = last.select(
         F.col("source_name").alias("_source"),
         F.col("_block").alias("_at"),

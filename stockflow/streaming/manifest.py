@@ -1,85 +1,50 @@
 """Following the ingestion manifest as a stream, flagging content changes.
 
-The last checksum of every source is kept in streaming state
-(``applyInPandasWithState``), so a record's flag depends only on earlier
-lines of its source and is final when emitted; the checkpoint carries the
-state and the read position across restarts.
+A record's flag depends on the checksum before it alone, so a table with the last checksum of every source is
+all that is carried from one batch to the next.  Within a batch the records are compared by the same
+distributed step as in a batch job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from stockflow.sources.manifest import MANIFEST_FIELDS, RUN_COLUMNS, parse_manifest
-
-STATE_SCHEMA = T.StructType(
-    [T.StructField("last_sha256", T.StringType(), True), T.StructField("seen", T.BooleanType(), False)]
-)
-LINE_SCHEMA = T.StructType(
-    [T.StructField("line_no", T.LongType(), True), T.StructField("line", T.StringType(), True)]
-)
-
 
-_TYPES = {
-    "string": T.StringType(),
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "timestamp": T.TimestampType(),
-}
+from stockflow.sources.manifest import RUN_COLUMNS, last_checksums, mark_content_changes, parse_manifest
+from stockflow.sources.partitions import list_folders
 
+LINE_SCHEMA = "line_no bigint, line string"
 
-def run_schema() -> T.StructType:
-    fields = [T.StructField("line_no", T.LongType(), True)]
-    fields += [T.StructField(n, _TYPES[t], True) for n, t in MANIFEST_FIELDS]
-    fields.append(T.StructField("content_changed", T.BooleanType(), True))
-    return T.StructType(fields)
 
-
-def _flag_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-    seen, last = (state.get[1], state.get[0]) if state.exists else (False, None)
-    sha = rows["sha256"]
-    previous = sha.shift(1).astype(object)
-    previous.iloc[0] = last if seen else None
-    first = pd.Series(False, index=rows.index)
-    first.iloc[0] = not seen
-    same = sha.notna() & previous.notna() & (sha == previous)
-    rows["content_changed"] = first | ~same
-    state.update((sha.iloc[-1] if pd.notna(sha.iloc[-1]) else None, True))
-    yield rows[list(RUN_COLUMNS)]
-
-
-def manifest_changes(lines: DataFrame) -> DataFrame:
-    """Streaming records of ``lines`` with ``content_changed`` from per-source state."""
-    records = parse_manifest(lines)
-    return records.groupBy("source_name").applyInPandasWithState(
-        _flag_changes, run_schema(), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _before_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The last checksums as they stood before a batch, also when the batch is done again."""
+    done = [int(name.partition("=")[2]) for name in list_folders(spark, path) if name.startswith("batch_id=")]
+    earlier = [number for number in done if number < batch_id]
+    return spark.read.parquet(f"{path}/batch_id={max(earlier)}") if earlier else None
 
 
 def stream_manifest_changes(
     spark: SparkSession, landing_folder: str, history_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Append flagged manifest records to ``history_path`` as manifest files arrive.
+    """Append flagged manifest records below ``history_path`` as manifest files arrive, in line order.
 
-    Each micro-batch writes its own folder (overwritten on a retry), so no
-    record is stored twice after a restart.
+    The checkpoint keeps which files were read.  Each micro-batch writes folders of its own, which a
+    retry writes again, so no record is missing or stored twice after a restart.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_folder)
+    checksums = f"{history_path}/checksums"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
+        session = batch.sparkSession
+        earlier = _before_batch(session, checksums, batch_id)
+        target = f"{history_path}/records/batch_id={batch_id}"
+        mark_content_changes(parse_manifest(batch), earlier).write.mode("overwrite").parquet(target)
+        last = session.read.parquet(target).select("source_name", "line_no", "sha256")
+        last = last_checksums(last if earlier is None else last.unionByName(earlier))
+        last.coalesce(1).write.mode("overwrite").parquet(f"{checksums}/batch_id={batch_id}")
 
     return (
-        manifest_changes(lines)
-        .writeStream.foreachBatch(append)
+        lines.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -87,4 +52,4 @@ def stream_manifest_changes(
 
 
 def read_manifest_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*RUN_COLUMNS)
+    return spark.read.parquet(f"{history_path}/records").select(*RUN_COLUMNS)
