@@ -21,26 +21,42 @@ LEAST_LANGUAGE_SCORE = 0.5
 WORD_TOKENIZER, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language the model cannot tell; fill in missing languages."""
+    """Drop documents without letters and those whose language the model cannot tell; fill in missing languages.
+
+    Without any labelled document nothing can be judged, and all stay.
+    """
     model = train_language_model(docs)
-    found = docs.withColumn("__found", predicted_language(F.col("text"), model))
-    known = (F.col("__found.lang") != UNKNOWN) & (F.col("__found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).withColumn("lang", F.coalesce("lang", "__found.lang")).select(docs.columns)
+    if not model.languages:
+        return docs
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, predicted_language(F.col("text"), model))
+    known = (F.col(name)["lang"] != UNKNOWN) & (F.col(name)["score"] >= LEAST_LANGUAGE_SCORE)
+    return found.where(known).withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten documents or more share; every document stays, with the rest of its text."""
-    clean = dedup_lines(docs, min_docs=10, min_chars=1)
-    return clean.withColumn("text", F.col("line_dedup.text")).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    name = unused_name(docs, "clean")
+    clean = dedup_lines(docs, min_docs=10, min_chars=1, into=name).withColumn("text", F.col(name)["text"])
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates; rows that repeat a document go too."""
     groups = similar_documents(docs, percent=75, width=5)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
+    name = unused_name(docs, "kept")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name)).distinct()
     return (
-        docs.join(first, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+        docs.join(first, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
         .dropDuplicates(["doc_id", "text"])
         .select(docs.columns)
     )

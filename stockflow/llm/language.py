@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.frequencies import document_frequencies
+from stockflow.llm.sampling import class_sample, text_digest
 from stockflow.llm.text import mix
 
 FEATURE_BITS = 15
@@ -121,15 +122,16 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows without text or lang are left out.
 
-    N-gram frequencies are counted over all rows.  The weights are fitted on a sample of about
-    ``sample_per_language`` rows of each language, chosen by a hash of the text, of which a fifth
-    only sets the temperature.  Without labelled rows the model knows no language.
+    N-gram frequencies are counted over all rows.  The weights are fitted on at most
+    ``sample_per_language`` distinct texts of each language, drawn from all of them, so a repeated text counts
+    once there; a fifth of them only sets the temperature.  A text labelled with two languages can be
+    drawn for both, and of equally likely languages the first by name is predicted.  Without labelled rows
+    the model knows no language.
     """
     labelled = docs.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     corpus = document_frequencies(labelled, letter_grams, 1 << FEATURE_BITS)
     idf = np.log((1 + corpus.n_docs) / (1 + corpus.documents)) + 1
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    digests = labelled.withColumn("digest", text_digest("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +144,11 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
                 }
             )
 
+    # At most sample_per_language rows of two numbers for each language, so they are safe to broadcast.
+    drawn = F.broadcast(class_sample(digests, "lang", sample_per_language))
     sample = (
-        labelled.join(sizes, "lang")
-        .where(chance < F.lit(sample_per_language) / F.col("n"))
+        digests.join(drawn, ["lang", "digest"])
+        .dropDuplicates(["lang", "digest"])
         .select("lang", "text")
         .mapInArrow(features, "lang string, used binary, weight binary")
         .toArrow()
@@ -164,10 +168,14 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 1000) -> La
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
-    """A struct (lang, score) for each text, from the text alone."""
+    """A struct (lang, score) for each text, from the text alone.
+
+    Spark copies a deterministic function into every filter and column that uses its result; this one is
+    marked otherwise, so each text is judged once.
+    """
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(x) for x in texts], columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)

@@ -46,8 +46,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> D
     return pairs.join(frequent, "line", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("digests"))
 
 
-def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
-    """``docs`` with a struct ``line_dedup`` (text, n_lines, n_dropped); a column of that name is replaced.
+def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, into: str = "line_dedup") -> DataFrame:
+    """``docs`` with a struct ``into`` (text, n_lines, n_dropped); a column of that name is replaced.
 
     A line is compared without surrounding ASCII white space and with A-Z in lower case.
     Lines of at least ``min_chars`` code points found in ``min_docs`` documents or more go from
@@ -62,11 +62,11 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> Data
         lines,
         lambda line: ~F.coalesce(F.array_contains(F.col("__line_digests"), line_digest(line, min_chars)), F.lit(False)),
     )
-    joined = docs.drop("line_dedup").join(repeated, F.col("doc_id").eqNullSafe(F.col("__line_doc")), "left")
+    joined = docs.drop(into).join(repeated, F.col("doc_id").eqNullSafe(F.col("__line_doc")), "left")
     return (
         joined.withColumn("__kept", F.when(F.col("__line_digests").isNull(), lines).otherwise(kept))
         .withColumn(
-            "line_dedup",
+            into,
             F.struct(
                 F.array_join("__kept", "\n").alias("text"),
                 F.size(lines).cast("long").alias("n_lines"),
