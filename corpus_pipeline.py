@@ -46,7 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten documents or more share; every document stays, with the rest of its text."""
     name = unused_name(docs, "clean")
-    clean = dedup_lines(docs, min_docs=10, min_chars=1, into=name).withColumn("text", F.col(name)["text"])
+    clean = dedup_lines(docs, min_docs=10, min_chars=1, into=name)
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

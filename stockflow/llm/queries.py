@@ -35,7 +35,7 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "line_dedup.n_lines",
         "line_dedup.n_dropped",
-        F.sha2(F.col("line_dedup.text"), 256).alias("kept_sha256"),
+        F.sha2("text", 256).alias("kept_sha256"),
     )
 
 

@@ -85,7 +85,7 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
     out = dedup_lines(docs, min_docs=4)
     assert out.columns == [*docs.columns, "line_dedup"]
-    got = {r["doc_id"]: tuple(r["line_dedup"]) for r in out.collect()}
+    got = {r["doc_id"]: (r["text"], *r["line_dedup"]) for r in out.collect()}
     assert got == {
         **{k: (f"own text {k}\n", 4, 2) for k in range(3)},
         3: ("", 1, 1), 4: ("", 1, 0), 5: ("ÉTÉ\nhome", 2, 0), None: ("", 1, 1),
@@ -93,6 +93,31 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_match_brute_force_also_in_very_long_texts(spark):
+    """Random lines with odd white space, repeated rows, and ten copies of a text of 30,000 lines."""
+    rng = random.Random(11)
+    pieces = ["a", " A\t", "b b", "", "É", "é", "c\r"]
+    rows = [(k, "\n".join(rng.choices([*pieces, f"own {k}"], k=rng.randrange(1, 9)))) for k in range(40)]
+    long = "\n".join(f"line {k}" for k in range(30_000))
+    rows += [(100 + k, long) for k in range(10)] + [(3, "b b"), (None, "b b"), (200, None)]
+
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").replace("A", "a")
+
+    holders = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    gone = {k for k, ids in holders.items() if k and len(ids) >= 10}
+    wanted = Counter()
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if key(x) not in gone]
+        wanted[i, "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert Counter((r[0], r[1], *r[2]) for r in dedup_lines(docs, min_docs=10).collect()) == wanted
+
+
 def test_fingerprints_follow_the_text(spark):
     rng = random.Random(1)
     common, content = ["the", "of", "and", "is"], [f"word{k}" for k in range(500)]
