@@ -138,14 +138,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         ),
         "vector-cells",
     )
-    slots = hashed.select("*", F.posexplode("cells").alias("slot", "cell")).withColumn(
-        "bucket", F.xxhash64("label", F.size("embedding"), "slot", "cell")
-    )
+    # Most vectors are alone in most of their cells, so cells are counted before any vector is moved.
+    slots = hashed.select("rep", "label", F.size("embedding").alias("length"), F.posexplode("cells").alias("slot", "cell"))
+    slots = slots.select("rep", "slot", F.xxhash64("label", "length", "slot", "cell").alias("bucket"))
     # A bucket with more than a block of vectors is compared block by block, each pair of blocks in a group of its own.
-    sizes = slots.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
+    shared = slots.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     spread = (
-        slots.join(sizes.where("blocks > 1"), "bucket", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        slots.join(shared.select("bucket", F.ceil(F.col("size") / BLOCK).cast("long").alias("blocks")), "bucket")
         .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("split", F.col("with") != F.col("block"))
@@ -155,6 +154,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
                 F.xxhash64("bucket", F.least("with", "block"), F.greatest("with", "block"))
             ),
         )
+        .join(hashed, "rep")
     )
     links = materialize(
         spread.select("bucket", "rep", "copies", "slot", "label", "block", "split", "embedding", "cells")
