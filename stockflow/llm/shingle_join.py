@@ -10,8 +10,13 @@ similar must share their rarest elements, so only those are indexed:
   is the one that costs least on the given table.
 
 Equal sets are joined first and then stand for one document.  Candidates are first compared with
-one head of their list only; that ties groups of near copies together, and afterwards only documents
-of different groups are compared.  So a group of very many near copies never meets in all pairs.
+one head of their lists only, the document that shows the fewest shingles of its own: edited copies
+are closer to their original than to each other.  Documents with the same head form a family.
+
+Within a family only documents that are not similar to the head are open.  What such a document and
+another one do not share with the head must overlap by more than half if the two are similar, so the
+family is joined on a few **differences from the head**.  Independent edits differ, and their documents
+never meet, however many there are.  Documents of different families meet in the inverted lists.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ COMMON_SHINGLES = 1 << 18
 COUNTED_AT_ONCE = 1 << 22
 LARGEST_SMALL_SET = 64
 BROADCAST_IDS = 1_000_000
+# A document far from the head of so many others is compared with it all the same: meeting all of them costs more.
+LARGE_FAMILY = 32
 
 
 def indexed(size: np.ndarray | int, percent: int, shared: int = 1) -> np.ndarray | int:
@@ -40,6 +47,16 @@ def indexed(size: np.ndarray | int, percent: int, shared: int = 1) -> np.ndarray
     return size - -(-size * percent // 100) + shared
 
 
+def _equal_only(size: int, percent: int) -> bool:
+    """Whether a set is so small that one element more or less makes another one too different."""
+    return 100 * size < percent * (size + 1)
+
+
+def _listed(size: int, percent: int, boundary: int) -> bool:
+    """Whether a set can be similar to one above the boundary, or to one with which it shares a single element."""
+    return 100 * size >= percent * (boundary + 1) or percent * size <= 100
+
+
 def _set_facts(width: int):
     """Size and 128-bit digest of every document's shingle set; the digest of an empty set is null."""
 
@@ -108,14 +125,13 @@ def _index_entries(width: int, percent: int, boundary: int, common: np.ndarray,
             for value, text in zip(batch["doc_id"], batch["text"], strict=True):
                 doc_id, found = value.as_py(), shingle_set(text.as_py(), width)
                 n = len(found)
-                # Sets of one or two elements are similar to equal sets only.
-                if n < 3 or copies.get(_digest(found), doc_id) != doc_id:
+                if _equal_only(n, percent) or copies.get(_digest(found), doc_id) != doc_id:
                     continue
                 found, rare = ranked(found)
                 if n <= boundary:
                     a, b = np.triu_indices(min(n, indexed(n, percent, 2)), 1)
                     parts.append((mix(found[a] + mix(found[b])), doc_id, n, True, a >= rare))
-                if 100 * n >= percent * (boundary + 1):
+                if _listed(n, percent, boundary):
                     length = indexed(n, percent)
                     parts.append((found[:length], doc_id, n, False, np.arange(length) >= rare))
             if parts:
@@ -160,13 +176,14 @@ def _boundary(facts: DataFrame, repeated: DataFrame, percent: int) -> int:
     """
     small = F.least("n_shingles", F.lit(LARGEST_SMALL_SET + 1)).alias("size")
     sizes = {r["size"]: r["n"] for r in facts.groupBy(small).agg(F.count("*").alias("n")).collect()}
+    sizes = {size: n for size, n in sizes.items() if not _equal_only(size, percent)}
     total = facts.agg(F.sum("n_shingles")).first()[0] or 1
     met = repeated.agg(F.sum(F.col("n_docs").cast("double") * F.col("n_docs"))).first()[0] or 0
     per_entry = 1 + met / total
 
     def cost(boundary: int) -> float:
-        pairs = sum(n * indexed(s, percent, 2) * (indexed(s, percent, 2) - 1) / 2 for s, n in sizes.items() if 3 <= s <= boundary)
-        lists = sum(n * indexed(s, percent) for s, n in sizes.items() if s >= 3 and 100 * s >= percent * (boundary + 1))
+        pairs = sum(n * indexed(s, percent, 2) * (indexed(s, percent, 2) - 1) / 2 for s, n in sizes.items() if s <= boundary)
+        lists = sum(n * indexed(s, percent) for s, n in sizes.items() if _listed(s, percent, boundary))
         return pairs + lists * per_entry
 
     return min(range(LARGEST_SMALL_SET + 1), key=cost)
@@ -183,6 +200,55 @@ def _may_link(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (shared + unseen >= needed)
 
 
+def differences(head: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
+    """Compare a set with its head: (similar, how many differences must be shown, the differences).
+
+    Sets x and y are similar when their symmetric difference has at most ``r * (|x| + |y|)`` elements,
+    with ``r = (100 - percent) / (100 + percent)``.  If x is not similar to the head, x and y have more
+    than ``(|y's differences| + r * (|head| - |y|)) / 2`` differences from the head in common.  One of
+    them is then among the first few of y's, in an order that all the family shares: elements that the
+    head lacks come first.
+    """
+    added = np.setdiff1d(own, head, assume_unique=True)
+    missing = np.setdiff1d(head, own, assume_unique=True)
+    apart, whole, rest = len(added) + len(missing), 100 + percent, 100 - percent
+    similar = whole * apart <= rest * (len(head) + len(own))
+    common = (whole * apart + rest * (len(head) - len(own))) // (2 * whole) + 1
+    return similar, max(0, apart - common + 1), np.concatenate((added, missing))
+
+
+def _compare_with_heads(percent: int):
+    """The differences of documents (b) from their heads (a); documents similar to the head only show the first few.
+
+    Documents that have less than half in common with the head are no family of it and are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, near = [], []
+            for left, right in zip(batch["left_set"], batch["right_set"], strict=True):
+                head, own = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                similar, shown, found = differences(head, own, percent)
+                rows.append((similar, len(own), len(found), shown, (found[:shown] if similar else found).view(np.int64)))
+                near.append(similar or 3 * len(found) <= len(head) + len(own))
+            rows = [row for row, kept in zip(rows, near, strict=True) if kept]
+            similar, size, apart, shown, found = zip(*rows, strict=True) if rows else ((),) * 5
+            ids = batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield pa.record_batch(
+                {
+                    "a": ids["a"],
+                    "b": ids["b"],
+                    "similar": pa.array(similar, pa.bool_()),
+                    "size": pa.array(size, pa.int64()),
+                    "apart": pa.array(apart, pa.int64()),
+                    "shown": pa.array(shown, pa.int32()),
+                    "differences": pa.array(found, pa.list_(pa.int64())),
+                }
+            )
+
+    return run
+
+
 def _verify(percent: int):
     """Keep the pairs whose sets are similar enough, by exact counts."""
 
@@ -198,8 +264,8 @@ def _verify(percent: int):
     return run
 
 
-def _links_among(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids that are similar.  Only documents in a pair are read in full."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Pairs (a, b) of document ids with both shingle sets.  Only documents in a pair are read in full."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,9 +279,27 @@ def _links_among(pairs: DataFrame, docs: DataFrame, width: int, percent: int) ->
         "candidate-sets",
     )
     left, right = (members.select(F.col("id").alias(k), F.col("set").alias(f"{s}_set")) for k, s in (("a", "left"), ("b", "right")))
-    return materialize(
-        pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(_verify(percent), "a long, b long"),
-        "similar-pairs",
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
+
+
+def _within_families(compared: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of documents with the same head, at least one of which is not similar to it."""
+    facts = ["b", "similar", "size", "apart", "shown"]
+    open_ones = compared.where("not similar").select("a", *facts, F.explode("differences").alias("difference"))
+    others = compared.select(
+        "a",
+        F.explode(F.slice("differences", F.lit(1), F.col("shown"))).alias("difference"),
+        *(F.col(c).alias(f"other_{c}") for c in facts),
+    )
+    whole, rest = 100 + percent, 100 - percent
+    needed = whole * (F.col("apart") + F.col("other_apart")) - rest * (F.col("size") + F.col("other_size"))
+    return (
+        open_ones.join(others, ["a", "difference"])
+        .where("b != other_b and (other_similar or b < other_b)")
+        .groupBy(F.col("b").alias("a"), F.col("other_b").alias("b"))
+        .agg(F.count("*").alias("met"), F.first(needed).alias("needed"), F.first(F.expr("other_apart - other_shown")).alias("unseen"))
+        .where(2 * whole * (F.col("met") + F.col("unseen")) >= F.col("needed"))
+        .select("a", "b")
     )
 
 
@@ -255,44 +339,68 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> Dat
     )
 
     # First round: each document against the head of its lists with which it shares most.
-    heads = index.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"))
+    shared = index.groupBy("doc_id").agg((F.count("*") / F.first("n_shingles")).alias("shared_part"))
+    heads = (
+        index.join(shared, "doc_id")
+        .groupBy("key")
+        .agg(F.max(F.struct("shared_part", -F.col("doc_id"), "doc_id", "n_shingles")).alias("head"))
+    )
     to_heads = (
         index.join(heads, "key")
         .where(F.col("head.doc_id") != F.col("doc_id"))
         .groupBy(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .agg(F.sum("weight").alias("shared"), F.first("head.n_shingles").alias("n_a"), F.first("n_shingles").alias("n_b"))
-        # Lists that a smaller document heads are not counted here, so twice the number is allowed for.
-        .where(_may_link(2 * F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        # Lists that another document heads are not counted here, so twice the number is allowed for.
+        .withColumn("likely", _may_link(2 * F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
         .groupBy("b")
-        .agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+        .agg(F.max(F.struct("likely", "shared", -F.col("a"), "a")).alias("best"))
+        .select("b", "best.a", "best.likely")
+    )
+    to_heads = materialize(to_heads, "nearest-heads")
+    large = to_heads.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") >= LARGE_FAMILY).select("a", F.lit(True).alias("large"))
+    to_heads = to_heads.join(large, "a", "left").where("likely or large")
+    compared = materialize(
+        _with_sets(materialize(to_heads.select("a", "b"), "head-pairs"), docs, width).mapInArrow(
+            _compare_with_heads(percent),
+            "a long, b long, similar boolean, size long, apart long, shown int, differences array<long>",
+        ),
+        "differences-from-heads",
     )
-    near_heads = _links_among(materialize(to_heads.select("a", "b"), "head-pairs"), docs, width, percent)
+    near_heads = compared.where("similar").select("a", "b")
 
-    # Second round: all other candidates, except within the groups found so far.
+    # Second round: candidates within families by their differences, all others by the lists.
     groups = connected_components(near_heads).withColumnRenamed("node", "doc_id")
+    families = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("family"))
     grouped = materialize(
-        index.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "grouped-lists"
+        index.join(groups, "doc_id", "left")
+        .join(families, "doc_id", "left")
+        .withColumns({"component": F.coalesce("component", "doc_id"), "family": F.coalesce("family", "doc_id")}),
+        "grouped-lists",
     )
     largest = (
-        grouped.groupBy("key", "component")
+        grouped.groupBy("key", "family")
         .agg(F.count("*").alias("n"))
         .groupBy("key")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .agg(F.max_by("family", F.struct("n", "family")).alias("largest"), F.count("*").alias("families"))
+        .where("families > 1")
     )
     mixed = grouped.join(largest, "key")
-    others = mixed.where("component != largest").select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "component"))
+    others = mixed.where("family != largest").select(
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "component", "family"))
     )
     across = (
         mixed.join(others, "key")
-        .where("component != other_component and (component = largest or doc_id < other_doc_id)")
+        .where("component != other_component and family != other_family and (family = largest or doc_id < other_doc_id)")
         .where(100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
         .groupBy(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
         .agg(F.sum("weight").alias("shared"), F.first("n_shingles").alias("n_a"), F.first("other_n_shingles").alias("n_b"))
         .where(_may_link(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
     )
-    across_groups = _links_among(materialize(across.select("a", "b"), "cross-pairs"), docs, width, percent)
+    candidates = materialize(across.select("a", "b").union(_within_families(compared, percent)), "open-pairs")
+    across_groups = materialize(
+        _with_sets(candidates, docs, width).mapInArrow(_verify(percent), "a long, b long"), "similar-pairs"
+    )
 
     components = connected_components(near_heads.union(across_groups)).withColumnRenamed("node", "rep")
     classes = equal.join(components, "rep", "left").select("digest", F.coalesce("component", "rep").alias("component_id"))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import tempfile
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from stockflow.llm.archive import read_archive, write_archive
 from stockflow.llm.components import connected_components
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
-from stockflow.llm.shingle_join import similar_documents
+from stockflow.llm.shingle_join import differences, similar_documents
 from stockflow.llm.spot_signatures import likeness, spot_signatures, with_next_document
 from stockflow.llm.vector_dedup import near_duplicate_vectors
 
@@ -60,6 +61,66 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def linked_groups(rows, percent):
+    """Group of each document by comparing all pairs of five-word shingle sets."""
+    sets = {}
+    for i, text in rows:
+        w = text.split()
+        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))}
+    links = [
+        (a, b)
+        for a, b in combinations(sorted(sets), 2)
+        if 100 * len(both := sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]) - len(both))
+    ]
+    return groups_of(sets, links)
+
+
+@pytest.mark.parametrize("percent", [50, 60, 75, 90])
+def test_many_copies_around_the_threshold_keep_all_links(spark, percent):
+    """Edited copies of one text, copies of these copies, and texts that share one passage only."""
+    rng, texts = random.Random(percent), []
+    words = [f"w{k}" for k in range(2000)]
+
+    def edited(text, changes):
+        text = list(text)
+        for _ in range(changes):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(1, 3))
+        return text
+
+    base = rng.choices(words, k=90)
+    for _ in range(70):
+        texts.append(edited(base, rng.randrange(9)))
+        texts.append(edited(rng.choice(texts), rng.randrange(4)))
+        texts.append(base[:30] + rng.choices(words, k=50))
+    texts += [rng.choices(words[:3], k=k) for k in range(1, 9) for _ in range(6)]
+    rng.shuffle(texts)
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs, percent).collect()} == linked_groups(rows, percent)
+
+
+def test_documents_without_id_and_with_a_repeated_id(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(None, text), (4, text), (4, text), (7, text + " more"), (9, "other words"), (9, None), (None, None)]
+    docs = spark.createDataFrame([(*r, r[0]) for r in rows], "doc_id long, text string, component_id long")
+    got = Counter(tuple(r) for r in similar_documents(docs).collect())
+    assert got == Counter([(None, 36, None), (4, 36, 4), (4, 36, 4), (7, 37, 4), (9, 1, 9), (9, 0, 9), (None, 0, None)])
+
+
+def test_independent_edits_of_one_text_never_meet():
+    """What copies show of their differences is all their own, so no two copies become candidates."""
+    head = np.arange(1000, dtype=np.uint64)
+    shown = []
+    for k in range(30):
+        at = 7 * k
+        own = np.concatenate((np.delete(head, slice(at, at + 20)), np.arange(20, dtype=np.uint64) + np.uint64(5000 + 20 * k)))
+        similar, count, found = differences(head, np.sort(own), 75)
+        assert similar and len(found) == 40
+        shown += found[:count].tolist()
+    assert len(shown) == len(set(shown)) == 600
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = []
