@@ -2,8 +2,8 @@
 
 Documents are laid out in ascending doc_id order and cut into shards of about a million ids.  In
 each shard the frequent pairs of neighbouring symbols are repeatedly replaced by new symbols.  A
-shard stores these rules and the remaining symbols, so that any stretch of a document is decoded
-without the rest.
+shard stores these rules, how many ids each new symbol stands for, and the remaining symbols, so that
+any stretch of a document is decoded without the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.tokens import tokenizer_for
 
-MAGIC = b"PAIR0002"
+MAGIC = b"PAIR0003"
 HEADER = struct.Struct("<8sQIIIB")
 SHARD_SCHEMA = (
     "part int, shard int, doc_ids array<long>, n_tokens array<long>, shard_start long, shard_tokens long, payload binary"
@@ -139,11 +139,12 @@ def _unpacked(payload: bytes, at: int, count: int, bits: int) -> tuple[np.ndarra
 
 
 def pack_shard(ids: np.ndarray, bounds: np.ndarray) -> bytes:
-    """The bytes of one shard: header, document bounds, rules, symbols."""
+    """The bytes of one shard: header, document bounds, expansion lengths, rules, symbols."""
     symbols, bounds, rules, first = compress(ids, bounds)
     bits = (first + len(rules)).bit_length()
     head = HEADER.pack(MAGIC, len(symbols), first, len(rules), len(bounds), bits)
-    return b"".join((head, bounds.astype("<u8").tobytes(), _packed(rules.ravel(), bits), _packed(symbols, bits)))
+    lengths = expansions(rules, first).astype("<u4").tobytes()
+    return b"".join((head, bounds.astype("<u8").tobytes(), lengths, _packed(rules.ravel(), bits), _packed(symbols, bits)))
 
 
 class Shard:
@@ -154,9 +155,10 @@ class Shard:
         if magic != MAGIC:
             raise ValueError("not a shard of token ids")
         self.bounds = np.frombuffer(payload, "<u8", n_bounds, HEADER.size).astype(np.int64)
-        rules, at = _unpacked(payload, HEADER.size + 8 * n_bounds, 2 * n_rules, bits)
+        at = HEADER.size + 8 * n_bounds
+        self.lengths = np.frombuffer(payload, "<u4", n_rules, at).astype(np.int64)
+        rules, at = _unpacked(payload, at + 4 * n_rules, 2 * n_rules, bits)
         self.rules = rules.reshape(-1, 2)
-        self.lengths = expansions(self.rules, self.first)
         self.symbols, _ = _unpacked(payload, at, n_symbols, bits)
 
     def all_ids(self) -> np.ndarray:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stockflow.llm import grammar
 from stockflow.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_texts, read_ranks
 from stockflow.llm.grammar import Shard, compress, pack_shard, read_token_ids, write_token_ids
 from stockflow.llm.packing import pack_documents
@@ -100,6 +101,18 @@ def test_grammar_replaces_pairs_until_none_is_frequent():
     assert np.array_equal(shard.all_ids(), np.concatenate(docs))
 
 
+def test_shards_store_how_long_each_rule_expands(monkeypatch):
+    """Readers take the lengths from the shard and never derive them from the rules."""
+    ids = np.tile(np.arange(64, dtype="<u4"), 40)
+    payload = pack_shard(ids, np.array([0, 100, len(ids)]))
+    monkeypatch.setattr(grammar, "expansions", None)
+    shard = Shard(payload)
+    pairs = [grammar.widths(rule, shard.lengths, shard.first).sum() for rule in shard.rules]
+    assert shard.lengths.tolist() == pairs
+    assert shard.lengths.max() >= 64
+    assert shard.ids(1, 500, 130).tolist() == ids[600:730].tolist()
+
+
 def test_token_id_files_keep_every_document(spark, odd_docs):
     path, vocabulary = tempfile.mkdtemp(prefix="ids-") + "/files", tokenizer_file("word_bpe_49k.json")
     write_token_ids(odd_docs, path, vocabulary, end_id=2, shard_tokens=500)
