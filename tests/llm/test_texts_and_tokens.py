@@ -165,6 +165,28 @@ def test_byte_pairs_match_the_library_and_decode_exactly(odd_docs):
     assert sorted((str(r["doc_id"]), list(r["ids"]), bytes(r["decoded"])) for r in got) == sorted((str(d), i, t) for d, i, t in wanted)
 
 
+def test_long_words_are_merged_in_parts_with_the_library_s_ids(spark):
+    # Made up for the test: random letters, runs of one letter, and short phrases repeated without blanks.
+    rng = np.random.default_rng(11)
+    words = ["".join(rng.choice(list("etaonshrdlé日"), n)) for n in (255, 256, 257, 384, 385, 640, 5000)]
+    words += ["a" * 1001, "abc" * 300, "=-" * 500, " " * 700, "x" + "the" * 333 + " end"]
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    assert {r["doc_id"]: list(r["ids"]) for r in encode_texts(docs, ranks).collect()} == {
+        k: library.encode_ordinary(w) for k, w in enumerate(words)
+    }
+
+
+def test_words_without_a_common_piece_in_two_parts_are_merged_whole(spark):
+    # Made up for the test: pieces grow as long as the parts, so those of two parts never end in the same place.
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab" * n: 255 + n for n in range(1, 200)}
+    word = "b" + "ab" * 190
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    got = encode_texts(spark.createDataFrame([(1, word)], "doc_id long, text string"), ranks).first()
+    assert list(got["ids"]) == library.encode_ordinary(word)
+
+
 def test_empty_tables(spark, odd_docs):
     none, root = odd_docs.limit(0), tempfile.mkdtemp(prefix="empty-")
     assert count_tokens(none, f"{root}/cache", tokenizer_file("byte_bpe_50k.json")).count() == 0
