@@ -1,7 +1,7 @@
 """Byte-level BPE in Spark expressions: encoding by ranked merges, decoding by joining pieces.
 
-A word is an array of piece ids, one for each byte at first.  A constant map tells what two neighbouring
-pieces merge into; the merge of lowest rank comes first.
+Bytes are written as two hexadecimal digits, so that a piece of any bytes is a string and two pieces
+are merged by concatenation.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from stockflow.session import materialize
 
 # Splits a text into words, numbers, punctuation and white space; merges never cross these. (?U) makes \s Unicode.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Spark searches a map from the front, so whole words are dealt to many small maps by a hash of their key.
+# Spark searches a map from the front, so entries are dealt to many small maps by a hash of their key.
 SLOTS = 1 << 15
-# Pairs lie in one array: each group of them is shifted by its own distance, so that no two share a cell.
-GROUP_BITS, SPREAD = 16, 8191
 FREQUENT_WORDS = 500_000
 COUNTED_AT_ONCE = 1_000_000
 LONGEST_FREQUENT = 64
@@ -42,87 +40,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
-class RankMap:
-    """Constant look-ups: the rank of a whole word, of a single byte, and of what two neighbouring pieces make.
+class ConstantMap:
+    """Look-ups in constant time in an array of small maps, to which keys are dealt by their CRC."""
 
-    A piece is known by its rank, which is also its id.
-    """
-
-    FIELDS = (
-        "words array<map<string,int>>, bytes array<int>, widths array<int>, shifts array<long>, pairs array<long>, merged array<int>"
-    )
+    def __init__(self, slots: Column) -> None:
+        self.slots = slots
 
-    def __init__(self, held: Column, base: int, cells: int) -> None:
-        self.held, self.base, self.cells = held, base, cells
-
-    @staticmethod
-    def literal(ranks: dict[bytes, int]) -> tuple[Column, int, int]:
-        """The constant behind the map, the factor that makes one number of two ranks, and the number of cells."""
-        base = max(ranks.values(), default=0) + 1
-        words: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-        widths, made = [0] * base, {}
-        for piece, rank in ranks.items():
-            key = piece.hex().upper()
-            words[crc32(key.encode()) % SLOTS][key] = rank
-            widths[rank] = len(piece)
-            for cut in range(1, len(piece)):
-                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    made[left * base + right] = rank
-        shifts, pairs, merged = place_pairs(made)
-        table = {
-            "words": words,
-            "bytes": [ranks.get(bytes([b])) for b in range(256)],
-            "widths": widths,
-            "shifts": shifts,
-            "pairs": pairs,
-            "merged": merged,
-        }
-        # Spark evaluates this constant expression when it plans the query.
-        return F.from_json(F.lit(json.dumps(table)), RankMap.FIELDS), base, len(pairs)
-
-    def word(self, raw: Column) -> Column:
-        key = F.hex(raw)
-        return F.try_element_at(F.get(self.held["words"], (F.crc32(key) % SLOTS).cast("int")), key)
-
-    def byte(self, character: Column) -> Column:
-        return F.get(self.held["bytes"], F.ascii(character))
-
-    def pair(self, left: Column, right: Column) -> Column:
-        """Null if the two never merge, or one of them is null."""
-
-        def found(pair: Column) -> Column:
-            shift = F.get(self.held["shifts"], pair.bitwiseAND((1 << GROUP_BITS) - 1).cast("int"))
-            cell = (F.shiftright(pair, GROUP_BITS) * SPREAD + shift).bitwiseAND(self.cells - 1).cast("int")
-            return _let(cell, lambda at: F.when(F.get(self.held["pairs"], at) == pair, F.get(self.held["merged"], at)))
-
-        return _let(left.cast("long") * self.base + right, found)
-
-
-def place_pairs(made: dict[int, int]) -> tuple[list[int], list[int | None], list[int | None]]:
-    """Lay out numbers so that each is found in one step: the shift of each group, and the cells' keys and values."""
-    cells = 1 << max(1, (2 * len(made)).bit_length())
-    groups: dict[int, list[int]] = {}
-    for key in made:
-        groups.setdefault(key & (1 << GROUP_BITS) - 1, []).append(key)
-    shifts: list[int] = [0] * (1 << GROUP_BITS)
-    keys: list[int | None] = [None] * cells
-    values: list[int | None] = [None] * cells
-    for group, members in sorted(groups.items(), key=lambda g: -len(g[1])):
-        own = [(key >> GROUP_BITS) * SPREAD for key in members]
-        shift = group * SPREAD
-        while any(keys[(at + shift) % cells] is not None for at in own):
-            shift += 1
-        shifts[group] = shift
-        for key, at in zip(members, own, strict=True):
-            keys[(at + shift) % cells], values[(at + shift) % cells] = key, made[key]
-    return shifts, keys, values
+    def __getitem__(self, key: Column) -> Column:
+        return F.try_element_at(F.get(self.slots, (F.crc32(key) % SLOTS).cast("int")), key)
 
 
 def with_ranks(ranks: dict[bytes, int], use) -> Column:
     """``use(map)`` with the rank map as a literal that occurs, and travels to the executors, once."""
-    literal, base, cells = RankMap.literal(ranks)
-    return _let(literal, lambda held: use(RankMap(held, base, cells)))
+    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
+    for piece, rank in ranks.items():
+        key = piece.hex().upper()
+        slots[crc32(key.encode()) % SLOTS][key] = rank
+    # Spark evaluates this constant expression when it plans the query.
+    literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    return _let(literal, lambda held: use(ConstantMap(held)))
 
 
 def _let(value: Column, use) -> Column:
@@ -131,44 +67,44 @@ def _let(value: Column, use) -> Column:
 
 
 def _joined(*arrays: Column) -> Column:
-    """Like ``concat``, which takes several times as long within a fold."""
+    """Like ``concat``, which takes longer within a fold."""
     return F.flatten(F.array(*arrays))
 
 
-def _folded(raw: Column, ranks: RankMap) -> Column:
-    """The ids of some bytes: the neighbours of lowest rank are merged, the first ones first, until none are left."""
-    size, nothing = F.octet_length(raw), F.array(F.lit(None).cast("int"))
-    characters = F.decode(raw, "ISO-8859-1")
-    # A null at both ends spares the merges a test for the first and the last piece.
-    single = F.concat(
-        nothing, F.transform(F.sequence(F.lit(1), size), lambda k: ranks.byte(F.substring(characters, k, F.lit(1)))), nothing
-    )
-    start = _let(
-        single,
-        lambda ids: F.struct(
-            ids.alias("ids"),
-            F.transform(F.sequence(F.lit(0), size), lambda k: ranks.pair(F.get(ids, k), F.get(ids, k + 1))).alias("merged"),
-        ),
-    )
+def _pieces(word: Column, ranks: ConstantMap) -> Column:
+    """The pieces of a word given as hexadecimal digits: the pair of lowest rank is merged until none is left."""
+    size = (F.length(word) / 2).cast("int")
+    single = F.transform(F.sequence(F.lit(1), size), lambda k: F.substring(word, 2 * k - 1, F.lit(2)))
+    pairs = F.transform(F.sequence(F.lit(1), size), lambda k: ranks[F.substring(word, 2 * k - 1, F.lit(4))])
+    # The last entry stands for no pair.
+    start = F.struct(single.alias("pieces"), F.concat(F.slice(pairs, F.lit(1), size - 1), F.array(F.lit(None).cast("int"))).alias("ranks"))
 
     def merge(state: Column, _: Column) -> Column:
-        ids, merged = state["ids"], state["merged"]
-        lowest = F.array_min(merged)
+        pieces, known = state["pieces"], state["ranks"]
 
         def apply(at: Column) -> Column:
-            around = F.array(ranks.pair(F.get(ids, at - 2), F.get(merged, at - 1)), ranks.pair(F.get(merged, at - 1), F.get(ids, at + 1)))
-            return F.struct(
-                _joined(F.slice(ids, F.lit(1), at - 1), F.array(F.get(merged, at - 1)), F.slice(ids, at + 2, size)).alias("ids"),
-                _joined(F.slice(merged, F.lit(1), at - 2), around, F.slice(merged, at + 2, size)).alias("merged"),
-            )
+            pair = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
 
-        return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(merged, lowest).cast("int"), apply))
+            def replaced(merged: Column) -> Column:
+                before = F.when(at > 1, F.array(ranks[F.concat(F.get(pieces, at - 2), merged)])).otherwise(
+                    F.array().cast("array<int>")
+                )
+                after = F.array(ranks[F.concat(merged, F.get(pieces, at + 1))])
+                return F.struct(
+                    _joined(F.slice(pieces, F.lit(1), at - 1), F.array(merged), F.slice(pieces, at + 2, size)).alias("pieces"),
+                    _joined(F.slice(known, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(known, at + 2, size)).alias("ranks"),
+                )
+
+            return _let(pair, replaced)
+
+        lowest = F.array_min(known)
+        return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(known, lowest).cast("int"), apply))
 
     merges = F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(merges, start, merge, lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
+    return F.aggregate(merges, start, merge, lambda state: state["pieces"])
 
 
-def _folded_in_parts(raw: Column, ranks: RankMap) -> Column:
+def _ids_in_parts(raw: Column, ranks: ConstantMap) -> Column:
     """The ids of a long word, from parts that overlap by half; null if two parts have no piece in common.
 
     Whether pieces stay apart depends on neighbours only.  So where two parts have the same piece in the
@@ -177,19 +113,19 @@ def _folded_in_parts(raw: Column, ranks: RankMap) -> Column:
     step = PART // 2
 
     def placed(part: Column) -> Column:
-        """The pieces of a part, each as one number that grows with its place in the word."""
-        ids = _folded(F.substring(raw, part * step + 1, F.lit(PART)), ranks)
-        start = F.struct((part * step).cast("long").alias("end"), F.array().cast("array<long>").alias("pieces"))
+        """The pieces of a part, each as one number: where it ends in the word, then 32 bits for its id."""
+        pieces = _let(F.hex(F.substring(raw, part * step + 1, F.lit(PART))), lambda word: _pieces(word, ranks))
+        start = F.struct((part * step).cast("long").alias("end"), F.array().cast("array<long>").alias("placed"))
 
         def add(state: Column, piece: Column) -> Column:
-            end = state["end"] + F.get(ranks.held["widths"], piece)
-            return F.struct(end.alias("end"), F.concat(state["pieces"], F.array(end * ranks.base + piece)).alias("pieces"))
+            end = state["end"] + (F.length(piece) / 2).cast("long")
+            return F.struct(end.alias("end"), _joined(state["placed"], F.array(F.shiftleft(end, 32) + ranks[piece])).alias("placed"))
 
-        return F.aggregate(ids, start, add, lambda state: state["pieces"])
+        return F.aggregate(pieces, start, add, lambda state: state["placed"])
 
     last = F.ceil(F.octet_length(raw) / step).cast("int") - 2
 
-    def joined(parts: Column) -> Column:
+    def join(parts: Column) -> Column:
         common = F.transform(
             F.sequence(F.lit(0), last - 1), lambda k: F.get(F.array_intersect(F.get(parts, k), F.get(parts, k + 1)), F.lit(0))
         )
@@ -199,22 +135,27 @@ def _folded_in_parts(raw: Column, ranks: RankMap) -> Column:
                 after, until = F.coalesce(F.get(ends, k - 1), F.lit(-1)), F.coalesce(F.get(ends, k), F.lit(2**63 - 1))
                 return F.filter(part, lambda piece: (piece > after) & (piece <= until))
 
-            pieces = F.transform(F.flatten(F.transform(parts, own)), lambda piece: (piece % ranks.base).cast("int"))
-            return F.when(~F.exists(ends, lambda end: end.isNull()), pieces)
+            ids = F.transform(F.flatten(F.transform(parts, own)), lambda piece: piece.bitwiseAND(2**32 - 1).cast("int"))
+            return F.when(~F.exists(ends, lambda end: end.isNull()), ids)
 
         return _let(common, cut)
 
-    return _let(F.transform(F.sequence(F.lit(0), last), placed), joined)
+    return _let(F.transform(F.sequence(F.lit(0), last), placed), join)
 
 
-def merged_ids(raw: Column, ranks: RankMap) -> Column:
+def merged_ids(raw: Column, ranks: ConstantMap) -> Column:
     """The ids of one word given as bytes."""
-    whole = ranks.word(raw)
-    in_parts = F.when(F.octet_length(raw) > PART, _folded_in_parts(raw, ranks))
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.coalesce(in_parts, _folded(raw, ranks)))
+
+    def ids(word: Column) -> Column:
+        whole = ranks[word]
+        in_parts = F.when(F.octet_length(raw) > PART, _ids_in_parts(raw, ranks))
+        folded = F.transform(_pieces(word, ranks), lambda piece: ranks[piece])
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.coalesce(in_parts, folded))
+
+    return _let(F.hex(raw), ids)
 
 
-def text_ids(text: Column, ranks: RankMap) -> Column:
+def text_ids(text: Column, ranks: ConstantMap) -> Column:
     """The ids of a text: each match of the split pattern is merged by itself."""
     words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0))
     return F.flatten(F.transform(words, lambda word: _let(F.encode(word, "utf-8"), lambda raw: merged_ids(raw, ranks))))
