@@ -24,7 +24,7 @@ from stockflow.plans import staging
 from stockflow.session import materialize
 from stockflow.sources.partitions import current_partitions, replace_partitions
 from stockflow.sources.tables import read_landed
-from stockflow.streaming.store import BUCKET, StagedActivityStore, Upsert
+from stockflow.streaming.store import BUCKET, StagedActivityStore
 
 
 class Lookups(NamedTuple):
@@ -81,7 +81,7 @@ class IncrementalFact:
         upsert = self.store.prepare(landed_activity)
         if upsert is None:
             return self.fact()
-        staged = self._staged_with(upsert)
+        staged = self.store.read_with(upsert)
         lookups = self._lookups(staging.valid_activity(staged))
         digest = lookups.digest()
         buckets = sorted({*upsert.changed, *self._other_buckets(digest)})
@@ -94,12 +94,6 @@ class IncrementalFact:
         self.store.commit(upsert)
         return self.fact()
 
-    def _staged_with(self, upsert: Upsert) -> DataFrame:
-        """The staged table as it will be."""
-        others = [b for b in range(upsert.n_buckets) if b not in upsert.buckets]
-        kept = self.store.read(others)
-        return upsert.rows if kept is None else upsert.rows.unionByName(kept)
-
     def _lookups(self, activity: DataFrame) -> Lookups:
         def landed(name: str) -> DataFrame:
             return read_landed(self.spark, self.landed_dir, name)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import streaks
+from stockflow.operators.labels import UnknownLabelError
 from stockflow.plans.merge import IncrementalFact
 from stockflow.plans.warehouse import Warehouse
 from stockflow.sources.manifest import ingestion_runs
 from stockflow.sources.partitions import current_partitions, list_folders, replace_partitions
 from stockflow.sources.tables import read_landed
 from stockflow.streaming.manifest import read_manifest_history, stream_manifest_changes
+from stockflow.streaming.store import StagedActivityStore
 
 
 def fresh_folder():
@@ -52,6 +54,22 @@ def test_a_merge_replaces_only_what_changes_and_goes_on_after_a_restart(spark, f
     assert before.count() - after.count() in (0, 1)
 
 
+def test_many_deliveries_are_merged_a_few_times_only(spark, folders):
+    raw = read_landed(spark, folders["small"], "activity_raw")
+    store = StagedActivityStore(spark, fresh_folder())
+    for k in range(6):
+        store.append(raw.where(F.col("row_id") % 6 == k))
+    merges = [name for name in list_folders(spark, f"{store.root}/buckets-{store.n_buckets()}") if name.startswith("change=")]
+    assert len(merges) == 3
+    wanted = Warehouse(spark, folders["small"]).staged_activity
+    assert same_rows(store.staged(), wanted)
+    # A made-up label outside the vocabulary.
+    wrong = spark.createDataFrame([(10**9, "later.csv", 2, "A", "AAA", "2024-01-01", "Monthly guesses", "1")], raw.schema)
+    with pytest.raises(UnknownLabelError):
+        store.append(wrong)
+    assert same_rows(store.staged(), wanted)
+
+
 def test_unfinished_changes_do_not_count(spark):
     path = fresh_folder()
     assert current_partitions(spark, path, "k") is None
