@@ -67,13 +67,13 @@ def test_filters_and_columns_reach_the_scan(spark, w):
 
 
 def test_staging_shuffles_twice(spark, folders):
-    """Deduplication and the range partitioning are the only shuffles of staging."""
+    """Deduplication and the partitioning by location are the only shuffles, and neither samples its input first."""
     raw = read_landed(spark, folders["small"], "activity_raw")
     plan = plan_of(staging.flag_activity(dedupe_activity(staging.typed_activity(raw))))
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     hashed = [line for line in exchanges if "hashpartitioning(source_location_code" in line]
     ranged = [line for line in exchanges if "rangepartitioning(source_location_code" in line]
-    assert (len(hashed), len(ranged), len(exchanges)) == (1, 1, 2)
+    assert (len(hashed), len(ranged), len(exchanges)) == (2, 0, 2)
 
 
 def test_typing_is_not_repeated_in_a_filter(spark, folders):
