@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stockflow.operators import facts, marts
+from stockflow.operators import dimensions, facts, marts
 from stockflow.operators.cleaning import dedupe_activity
 from stockflow.plans import staging
 from stockflow.plans.warehouse import warehouse_for
@@ -67,13 +67,23 @@ def test_filters_and_columns_reach_the_scan(spark, w):
 
 
 def test_staging_shuffles_twice(spark, folders):
-    """Deduplication and the partitioning by location are the only shuffles, and neither samples its input first."""
+    """Deduplication, outlier flags and the ordered output share one shuffle by location, which takes no sample first."""
     raw = read_landed(spark, folders["small"], "activity_raw")
     plan = plan_of(staging.flag_activity(dedupe_activity(staging.typed_activity(raw))))
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     hashed = [line for line in exchanges if "hashpartitioning(source_location_code" in line]
     ranged = [line for line in exchanges if "rangepartitioning(source_location_code" in line]
-    assert (len(hashed), len(ranged), len(exchanges)) == (2, 0, 2)
+    assert (len(hashed), len(ranged), len(exchanges)) == (1, 0, 1)
+
+
+def test_activity_is_not_sorted_to_merge_repeats(spark, w, folders):
+    """Aggregates with text in their buffers sort their input, which for the whole feed means spilling it."""
+    raw = read_landed(spark, folders["small"], "activity_raw")
+    plan = plan_of(staging.flag_activity(dedupe_activity(staging.typed_activity(raw))))
+    assert "SortAggregate" not in plan
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+    nearest_scan = [line for line in plan_of(dimensions.dim_indicator(w.valid_activity)).splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in nearest_scan
 
 
 def test_typing_is_not_repeated_in_a_filter(spark, folders):
