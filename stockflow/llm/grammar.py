@@ -83,7 +83,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray, min_count: int = 8) -> tuple[n
         live[at[at > 0] - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        bounds = np.concatenate(([0], np.cumsum(keep)))[bounds]
+        bounds = bounds - np.searchsorted(at + 1, bounds)
         symbols, live = symbols[keep], live[keep]
         live[bounds[1:][bounds[1:] > 0] - 1] = False
     return symbols, bounds, np.concatenate(rules), first

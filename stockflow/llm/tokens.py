@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from hashlib import sha256
 from itertools import islice
 from unicodedata import is_normalized
@@ -36,6 +38,14 @@ def file_digest(path: str) -> str:
         return sha256(f.read()).hexdigest()
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """The ids as little-endian unsigned 32-bit integers; for a few ids this is faster than NumPy."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` JSON file or a ``sentencepiece`` model.
 
@@ -66,7 +76,7 @@ class WordTokenizer:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [id_bytes(x.ids) for x in found]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words not met before; a comma or full stop after a letter is looked up on its own."""
@@ -74,15 +84,18 @@ class WordTokenizer:
         if not self.drops_space:
             known.update(zip(words, self._ids([w.decode() for w in words]), strict=True))
             return
-        ended = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
-        single = list({*words, *(w[:-1] for w in ended), b".", b","}.difference(known, ended))
+        ended = [w for w in words if w.endswith((b".", b",")) and w[-2:-1].isalpha()]
+        single = {*words, *(w[:-1] for w in ended), b".", b","}.difference(known, ended)
         # Normalised lower-case letters are never cut, so the merges alone give their ids.
         merge, other = self.library.model.tokenize, []
         for raw in single:
             word = raw.decode()
-            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            if raw.isalpha():
+                # ASCII letters, lower-cased already, stand for themselves.
+                known[raw] = id_bytes([t.id for t in merge(word)])
+            elif word.isalpha() and word == word.lower() and is_normalized("NFC", word):
                 found = merge(raw.decode("latin-1").translate(BYTE_CHARACTERS))
-                known[raw] = np.array([t.id for t in found], "<u4").tobytes()
+                known[raw] = id_bytes([t.id for t in found])
             else:
                 other.append(raw)
         known.update(zip(other, self._ids([w.decode() for w in other]), strict=True))
@@ -102,8 +115,10 @@ class WordTokenizer:
         known = self.known
         ids = list(map(known.get, words))
         if None in ids:
-            self._learn(list({w for w, found in zip(words, ids, strict=True) if found is None}))
-            ids = [known[w] if found is None else found for w, found in zip(words, ids, strict=True)]
+            new = [k for k, found in enumerate(ids) if found is None]
+            self._learn(list({words[k] for k in new}))
+            for k in new:
+                ids[k] = known[words[k]]
         ids = b"".join(ids)
         if len(known) > self.max_words:
             for word in list(islice(reversed(known), self.max_words // 2)):
