@@ -91,6 +91,17 @@ def test_dedupe_keeps_last_valid_arrival(spark):
     }
 
 
+def test_kept_rows_count_the_complete_arrivals_of_their_key(spark):
+    label = "Daily ICU occupancy"
+    days = {"2021-01-01": ["1", "x", "2"], "2021-01-02": ["x"], "2021-01-03": ["3"], "no date": ["4"], "2021-01-04": ["5", "6", ""]}
+    arrived = [(code, day, value) for code in ("AAA", "BBB") for day, values in days.items() for value in values]
+    rows = [(k, "f1", k, "Aland", code, day, label, value) for k, (code, day, value) in enumerate(arrived)]
+    got = dedupe_activity(type_activity(_raw(spark, rows))).collect()
+    kept = {(r["source_location_code"], r["event_date"].isoformat()): (r["metric_value"], r["arrivals"]) for r in got}
+    wanted = {"2021-01-01": (2.0, 2), "2021-01-03": (3.0, 1), "2021-01-04": (6.0, 2)}
+    assert len(got) == 6 and kept == {(code, day): found for code in ("AAA", "BBB") for day, found in wanted.items()}
+
+
 def test_dedupe_does_not_depend_on_partitioning(spark, folders):
     raw = spark.read.parquet(f"{folders['odd']}/activity_raw.parquet")
     one = dedupe_activity(type_activity(raw.repartition(1)))

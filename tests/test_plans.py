@@ -86,6 +86,15 @@ def test_activity_is_not_sorted_to_merge_repeats(spark, w, folders):
     assert "HashAggregate" in nearest_scan
 
 
+def test_repeats_are_found_series_by_series(spark, folders):
+    """A window that starts anew for each key does so for almost every row of the feed."""
+    raw = read_landed(spark, folders["small"], "activity_raw")
+    plan = plan_of(dedupe_activity(staging.typed_activity(raw)))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    by_series = re.compile(r"\], \[source_location_code#\d+, source_indicator_label#\d+\]")
+    assert windows and all(by_series.search(line) for line in windows)
+
+
 def test_typing_is_not_repeated_in_a_filter(spark, folders):
     """The text of each landed row is parsed once, not again in a pushed-down filter."""
     raw = read_landed(spark, folders["small"], "activity_raw")
