@@ -1,37 +1,30 @@
-"""Byte-level BPE in Spark expressions: encoding by ranked merges, decoding by joining pieces.
-
-Bytes are written as two hexadecimal digits, so that a piece of any bytes is a string and two pieces
-are merged by concatenation.
-"""
+"""Byte-level BPE by ranked merges: encoding texts to ids, and decoding ids to bytes by joining pieces."""
 
 from __future__ import annotations
 
 import base64
 import json
-from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
 from uuid import uuid4
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tokens import RARE_SPACE, SPACED_WORD
-from stockflow.session import materialize
+from stockflow.llm.tokens import RARE_SPACE, SPACED_WORD, id_bytes
 
-# Splits a text into words, numbers, punctuation and white space; merges never cross these. (?U) makes \s Unicode.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Spark searches a map from the front, so entries are dealt to many small maps by a hash of their key.
-SLOTS = 1 << 15
-FREQUENT_WORDS = 500_000
-COUNTED_AT_ONCE = 1_000_000
-LONGEST_FREQUENT = 64
-# Longer words are merged in parts of this many bytes, each of which starts in the middle of the one before.
-PART = 256
-UNKNOWN = np.array([0xFFFFFFFF], "<u4").tobytes()
+# Splits a text into words, numbers, punctuation and white space; merges never cross these.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 64
+# Up to this many bytes it is faster to look through all pairs of a word than to keep them in a heap.
+LONGEST_SCANNED = 100
+NO_PAIR = 1 << 32
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,237 +33,138 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
-class ConstantMap:
-    """Look-ups in constant time in an array of small maps, to which keys are dealt by their CRC."""
-
-    def __init__(self, slots: Column) -> None:
-        self.slots = slots
-
-    def __getitem__(self, key: Column) -> Column:
-        return F.try_element_at(F.get(self.slots, (F.crc32(key) % SLOTS).cast("int")), key)
-
-
-def with_ranks(ranks: dict[bytes, int], use) -> Column:
-    """``use(map)`` with the rank map as a literal that occurs, and travels to the executors, once."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-    for piece, rank in ranks.items():
-        key = piece.hex().upper()
-        slots[crc32(key.encode()) % SLOTS][key] = rank
-    # Spark evaluates this constant expression when it plans the query.
-    literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
-    return _let(literal, lambda held: use(ConstantMap(held)))
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _joined(*arrays: Column) -> Column:
-    """Like ``concat``, which takes longer within a fold."""
-    return F.flatten(F.array(*arrays))
-
-
-def _pieces(word: Column, ranks: ConstantMap) -> Column:
-    """The pieces of a word given as hexadecimal digits: the pair of lowest rank is merged until none is left."""
-    size = (F.length(word) / 2).cast("int")
-    single = F.transform(F.sequence(F.lit(1), size), lambda k: F.substring(word, 2 * k - 1, F.lit(2)))
-    pairs = F.transform(F.sequence(F.lit(1), size), lambda k: ranks[F.substring(word, 2 * k - 1, F.lit(4))])
-    # The last entry stands for no pair.
-    start = F.struct(single.alias("pieces"), F.concat(F.slice(pairs, F.lit(1), size - 1), F.array(F.lit(None).cast("int"))).alias("ranks"))
-
-    def merge(state: Column, _: Column) -> Column:
-        pieces, known = state["pieces"], state["ranks"]
-
-        def apply(at: Column) -> Column:
-            pair = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
-
-            def replaced(merged: Column) -> Column:
-                before = F.when(at > 1, F.array(ranks[F.concat(F.get(pieces, at - 2), merged)])).otherwise(
-                    F.array().cast("array<int>")
-                )
-                after = F.array(ranks[F.concat(merged, F.get(pieces, at + 1))])
-                return F.struct(
-                    _joined(F.slice(pieces, F.lit(1), at - 1), F.array(merged), F.slice(pieces, at + 2, size)).alias("pieces"),
-                    _joined(F.slice(known, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(known, at + 2, size)).alias("ranks"),
-                )
-
-            return _let(pair, replaced)
-
-        lowest = F.array_min(known)
-        return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(known, lowest).cast("int"), apply))
-
-    merges = F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(merges, start, merge, lambda state: state["pieces"])
-
-
-def _ids_in_parts(raw: Column, ranks: ConstantMap) -> Column:
-    """The ids of a long word, from parts that overlap by half; null if two parts have no piece in common.
-
-    Whether pieces stay apart depends on neighbours only.  So where two parts have the same piece in the
-    same place, the word continues with the pieces of the second one.
-    """
-    step = PART // 2
-
-    def placed(part: Column) -> Column:
-        """The pieces of a part, each as one number: where it ends in the word, then 32 bits for its id."""
-        pieces = _let(F.hex(F.substring(raw, part * step + 1, F.lit(PART))), lambda word: _pieces(word, ranks))
-        start = F.struct((part * step).cast("long").alias("end"), F.array().cast("array<long>").alias("placed"))
-
-        def add(state: Column, piece: Column) -> Column:
-            end = state["end"] + (F.length(piece) / 2).cast("long")
-            return F.struct(end.alias("end"), _joined(state["placed"], F.array(F.shiftleft(end, 32) + ranks[piece])).alias("placed"))
-
-        return F.aggregate(pieces, start, add, lambda state: state["placed"])
-
-    last = F.ceil(F.octet_length(raw) / step).cast("int") - 2
-
-    def join(parts: Column) -> Column:
-        common = F.transform(
-            F.sequence(F.lit(0), last - 1), lambda k: F.get(F.array_intersect(F.get(parts, k), F.get(parts, k + 1)), F.lit(0))
-        )
-
-        def cut(ends: Column) -> Column:
-            def own(part: Column, k: Column) -> Column:
-                after, until = F.coalesce(F.get(ends, k - 1), F.lit(-1)), F.coalesce(F.get(ends, k), F.lit(2**63 - 1))
-                return F.filter(part, lambda piece: (piece > after) & (piece <= until))
-
-            ids = F.transform(F.flatten(F.transform(parts, own)), lambda piece: piece.bitwiseAND(2**32 - 1).cast("int"))
-            return F.when(~F.exists(ends, lambda end: end.isNull()), ids)
-
-        return _let(common, cut)
-
-    return _let(F.transform(F.sequence(F.lit(0), last), placed), join)
-
-
-def merged_ids(raw: Column, ranks: ConstantMap) -> Column:
-    """The ids of one word given as bytes."""
-
-    def ids(word: Column) -> Column:
-        whole = ranks[word]
-        in_parts = F.when(F.octet_length(raw) > PART, _ids_in_parts(raw, ranks))
-        folded = F.transform(_pieces(word, ranks), lambda piece: ranks[piece])
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.coalesce(in_parts, folded))
-
-    return _let(F.hex(raw), ids)
-
-
-def text_ids(text: Column, ranks: ConstantMap) -> Column:
-    """The ids of a text: each match of the split pattern is merged by itself."""
-    words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0))
-    return F.flatten(F.transform(words, lambda word: _let(F.encode(word, "utf-8"), lambda raw: merged_ids(raw, ranks))))
-
-
-def spaced_words(text: str | None) -> list[bytes]:
-    """Cut a text before white space that follows a word, where the split pattern always cuts.
-
-    A text with unusual white space stays whole.
+def merged_ids(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: the pair of lowest rank, of equal ones the first, is merged until none is left."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > LONGEST_SCANNED:
+        return _merged_long(word, ranks)
+    rank = ranks.get
+    pieces = [word[k : k + 1] for k in range(len(word))]
+    pairs = [rank(word[k : k + 2], NO_PAIR) for k in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) != NO_PAIR:
+        k = pairs.index(lowest)
+        merged = pieces[k] = pieces[k] + pieces[k + 1]
+        del pieces[k + 1], pairs[k]
+        if k:
+            pairs[k - 1] = rank(pieces[k - 1] + merged, NO_PAIR)
+        if k < len(pairs):
+            pairs[k] = rank(merged + pieces[k + 1], NO_PAIR)
+    return [ranks[piece] for piece in pieces]
+
+
+def _merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with the pairs in a heap, so that the time grows little faster than the word."""
+    rank, size = ranks.get, len(word)
+    # The piece that starts at k ends at after[k] and follows the one at before[k]; 0 marks a piece merged away.
+    after, before = list(range(1, size + 1)), list(range(-1, size))
+    found = (rank(word[k : k + 2]) for k in range(size - 1))
+    pairs = [r << 32 | k for k, r in enumerate(found) if r is not None]
+    heapify(pairs)
+    while pairs:
+        lowest = heappop(pairs)
+        k = lowest & 0xFFFFFFFF
+        middle = after[k]
+        # A pair is out of date when one of its pieces has changed since.
+        if not middle or middle == size or rank(word[k : after[middle]]) != lowest >> 32:
+            continue
+        end = after[k] = after[middle]
+        after[middle] = 0
+        before[end] = k
+        if end < size and (r := rank(word[k : after[end]])) is not None:
+            heappush(pairs, r << 32 | k)
+        if k and (r := rank(word[before[k] : end])) is not None:
+            heappush(pairs, r << 32 | before[k])
+    return [ranks[word[k:end]] for k, end in enumerate(after) if end]
+
+
+class PairEncoder:
+    """Encodes texts by their ranks and remembers the ids of a bounded number of words.
+
+    When there are too many, the half met last is forgotten, since common words are met first.
     """
-    raw = (text or "").encode("utf-8", "replace")
-    return [raw] if text and RARE_SPACE.search(text) else SPACED_WORD.findall(raw)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def counted() -> pa.RecordBatch:
-        words = [w for w in counts if len(w) <= LONGEST_FREQUENT]
-        return pa.record_batch({"word": pa.array([w.decode() for w in words]), "n": [counts[w] for w in words]})
-
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(spaced_words(text.as_py()))
-            if len(counts) >= COUNTED_AT_ONCE:
-                yield counted()
-                counts.clear()
-    if counts:
-        yield counted()
-
 
-_held: dict[str, dict[bytes, bytes]] = {}
-
-
-def _dictionary(words: pa.Table, name: str) -> dict[bytes, bytes]:
-    """The ids of each word; worker processes that Spark reuses keep the one they used last."""
+    def __init__(self, ranks: dict[bytes, int], max_words: int = REMEMBERED_WORDS) -> None:
+        self.ranks, self.max_words = ranks, max_words
+        self.known: dict[bytes, bytes] = {}
+        self.split = regex.compile(SPLIT_PATTERN).findall
+
+    def _ids(self, text: str) -> bytes:
+        return b"".join([id_bytes(merged_ids(word.encode(), self.ranks)) for word in self.split(text)])
+
+    def _learn(self, word: bytes) -> bytes:
+        """The ids of a word not met before, with the white space in front of it."""
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            # Looked up on its own, so that a word is merged once however it is followed.
+            start, end = word[:-1], word[-1:]
+            return (self.known.get(start) or self._learn(start)) + (self.known.get(end) or self._learn(end))
+        if word.removeprefix(b" ").isalpha():
+            ids = id_bytes(merged_ids(word, self.ranks))
+        else:
+            ids = self._ids(word.decode())
+        if len(word) <= LONGEST_REMEMBERED:
+            self.known[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers; null texts have none.
+
+        A text is cut before white space that follows a word, where the split pattern always cuts; one with
+        unusual white space stays whole.
+        """
+        text = text or ""
+        if RARE_SPACE.search(text):
+            return self._ids(text)
+        known, words = self.known, SPACED_WORD.findall(text.encode())
+        ids = list(map(known.get, words))
+        if None in ids:
+            ids = [found or known.get(word) or self._learn(word) for word, found in zip(words, ids, strict=True)]
+        if len(known) > self.max_words:
+            for word in list(islice(reversed(known), self.max_words // 2)):
+                del known[word]
+        return b"".join(ids)
+
+
+_held: dict[str, PairEncoder] = {}
+
+
+def _encoder(ranks: dict[bytes, int], name: str) -> PairEncoder:
+    """The process's encoder; workers that Spark reuses keep the one they used last."""
     if name not in _held:
-        ids = words["ids"].combine_chunks()
-        flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-        ends = (4 * np.cumsum(pa.compute.list_value_length(ids).to_numpy(zero_copy_only=False))).tolist()
-        found = (flat[a:b] for a, b in zip([0, *ends], ends))
         _held.clear()
-        _held[name] = dict(zip(words["word"].cast(pa.binary()).to_pylist(), found, strict=True))
+        _held[name] = PairEncoder(ranks)
     return _held[name]
 
 
-def _look_up(words: pa.Table):
-    """Ids of the frequent words of each text; a mark and the word itself for every other one."""
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, ids), one row for each row of ``docs``; null texts are empty and have no ids.
+
+    Texts are encoded where they are read, without a shuffle, and a task holds the ids of a few hundred at a
+    time, whatever words they have.
+    """
     name = uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _dictionary(words, name)
+        encode = _encoder(ranks, name).encode
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                found, rare = [], []
-                for text in batch["text"]:
-                    split = spaced_words(text.as_py())
-                    found.append(b"".join([known.get(w, UNKNOWN) for w in split]))
-                    rare.append([w.decode() for w in split if w not in known])
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                ids = [encode(text.as_py()) for text in batch["text"]]
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+                flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
                 yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "found": pa.array(found, pa.binary()),
-                        "rare": pa.array(rare, pa.list_(pa.string())),
-                    }
+                    {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))}
                 )
 
-    return run
-
-
-def _fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the other words where their marks are."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            ids = []
-            for found, rare in zip(batch["found"], batch["rare_ids"], strict=True):
-                known = np.frombuffer(found.as_buffer(), "<u4")
-                marks = np.flatnonzero(known == 0xFFFFFFFF)
-                lengths = np.array([len(x) for x in rare], np.int64)
-                merged = rare.values.flatten().to_numpy(zero_copy_only=False) if len(marks) else np.empty(0, np.int64)
-                width = np.ones(len(known), np.int64)
-                width[marks] = lengths
-                out = np.repeat(known, width).astype(np.int32)
-                out[np.repeat(known == 0xFFFFFFFF, width)] = merged
-                ids.append(out)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-
-
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, ids), one row for each row of ``docs``; null texts are empty and have no ids.
-
-    The merges are folded once for each of the ``FREQUENT_WORDS`` most frequent distinct words, which
-    every task then looks up; the words that are not among them are merged where they stand.  So the
-    table of words sent to executors is bounded and texts are never shuffled.
-
-    A long word takes time in proportion to its length, unless its pieces are about as long as the parts
-    in which it is merged (a vocabulary with pieces of a hundred bytes): then it is merged whole.
-    """
-    counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = materialize(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word"), "frequent-words")
-    parts = max(1, docs.sparkSession.sparkContext.defaultParallelism)
-    known = frequent.repartition(parts, "word").select("word", with_ranks(ranks, lambda m: text_ids(F.col("word"), m)).alias("ids"))
-    looked_up = docs.select("doc_id", "text").mapInArrow(
-        _look_up(known.toArrow()), "doc_id long, found binary, rare array<string>"
-    )
-    merged = with_ranks(ranks, lambda m: F.transform("rare", lambda word: text_ids(word, m)))
-    return looked_up.select("doc_id", "found", merged.alias("rare_ids")).mapInArrow(_fill_in, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that ids stand for: their pieces, joined."""
+    """The bytes that ids stand for: their pieces, joined as hexadecimal digits."""
     pieces = [""] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.hex()
-    literal = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    return F.unhex(_let(literal, lambda held: F.array_join(F.transform(ids, lambda k: F.get(held, k)), "")))
+    # Spark evaluates this constant expression when it plans the query; the array around it keeps it a single value.
+    literal = F.array(F.from_json(F.lit(json.dumps(pieces)), "array<string>"))
+    joined = F.transform(literal, lambda held: F.array_join(F.transform(ids, lambda k: F.get(held, k)), ""))
+    return F.unhex(F.element_at(joined, 1))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stockflow.llm import grammar
-from stockflow.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_texts, read_ranks
+from stockflow.llm.byte_pairs import SPLIT_PATTERN, PairEncoder, decoded_bytes, encode_texts, read_ranks
 from stockflow.llm.grammar import Shard, compress, pack_shard, read_token_ids, write_token_ids
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.text import shingle_set
@@ -187,6 +187,20 @@ def test_words_without_a_common_piece_in_two_parts_are_merged_whole(spark):
     assert list(got["ids"]) == library.encode_ordinary(word)
 
 
+def test_byte_pairs_remember_a_bounded_number_of_words():
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    ours = PairEncoder(ranks, max_words=40)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.sampled_from([*PIECES, "the", " ing", "'ll", "  ", "\x85"]), max_size=12).map("".join))
+    def same(text):
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+        assert len(ours.known) <= 40
+
+    same()
+
+
 def test_empty_tables(spark, odd_docs):
     none, root = odd_docs.limit(0), tempfile.mkdtemp(prefix="empty-")
     assert count_tokens(none, f"{root}/cache", tokenizer_file("byte_bpe_50k.json")).count() == 0
