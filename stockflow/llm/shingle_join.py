@@ -35,7 +35,9 @@ from stockflow.session import materialize
 # Order of the shingles: the COMMON_SHINGLES most frequent ones come last, by frequency. Any order gives
 # the same links, so this bound only limits what is sent to the executors (16 bytes each).
 COMMON_SHINGLES = 1 << 18
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 20
+# Shingle sets are large: so many documents are handled at a time.
+ROWS_AT_ONCE = 1000
 LARGEST_SMALL_SET = 64
 BROADCAST_IDS = 1_000_000
 # A document far from the head of so many others is compared with it all the same: meeting all of them costs more.
@@ -74,8 +76,18 @@ def _set_facts(width: int):
     return run
 
 
-def _repeated(width: int, least: int = 8):
-    """Shingles that several documents read by one task share, with their number."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def _repeated(width: int, least: int = 2):
+    """Shingles that several documents read one after the other share, with their number.
+
+    Two are enough: the larger the table, the fewer of the documents that share a shingle are read together, and
+    a frequent shingle that is not known as one makes candidates of all its documents.
+    """
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -120,7 +132,7 @@ def _index_entries(width: int, percent: int, boundary: int, common: np.ndarray,
         return np.concatenate((found[~frequent], common[np.sort(order[at[frequent]])])), int((~frequent).sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             parts = []
             for value, text in zip(batch["doc_id"], batch["text"], strict=True):
                 doc_id, found = value.as_py(), shingle_set(text.as_py(), width)
@@ -268,7 +280,7 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) of document ids with both shingle sets.  Only documents in a pair are read in full."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [shingle_set(text.as_py(), width).tobytes() for text in batch["text"]]
             yield pa.record_batch({"id": batch["doc_id"], "set": pa.array(found, pa.binary())})
 

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from stockflow.llm.archive import read_archive, write_archive
 from stockflow.llm.components import connected_components
 from stockflow.llm.language import predicted_language, train_language_model
 from stockflow.llm.line_dedup import dedup_lines
-from stockflow.llm.shingle_join import differences, similar_documents
+from stockflow.llm.shingle_join import _repeated, differences, similar_documents
 from stockflow.llm.spot_signatures import likeness, spot_signatures, with_next_document
 from stockflow.llm.vector_dedup import near_duplicate_vectors
 
@@ -236,3 +237,9 @@ def test_archive_measures_payloads_on_the_restored_records(spark):
     listed = read_archive(spark, path).select("page_id", "payload_digest", "payload_bytes")
     plan = listed._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2(" in plan.split("Join")[0] and "sha2(" not in plan.split("Join")[1]
+
+
+def test_shingles_that_few_documents_share_are_known_as_frequent():
+    texts = [f"own{k} words{k} of{k} text{k} one two three four five" for k in range(3)]
+    counted = list(_repeated(5)(iter([pa.record_batch({"text": texts})])))
+    assert [n for batch in counted for n in batch["n_docs"].to_pylist()] == [3]
